@@ -92,3 +92,21 @@ def rate_keys(k, n) -> tuple[Column, Column]:
     hi = _div(kk * scale, nn)
     lo = _div((kk * scale % nn) * scale, nn)
     return hi, lo
+
+
+def rounded_fraction(num, den, factor_digits: int = 0) -> Column:
+    """``round(10**factor_digits * num / den, 2)`` for ``0 <= num`` and ``den > 0`` of any size.
+
+    Long division digit by digit keeps every intermediate below ``10 * den``, so squares
+    of large sums (as in a concentration index) never overflow 38 digits.
+    """
+    n, d = as_int(num), as_int(den)
+    d = F.when(d > 0, d)
+    q = _div(n, d)
+    r = n % d
+    for _ in range(factor_digits + 2):
+        t = r * 10
+        q = q * 10 + _div(t, d)
+        r = t % d
+    q = q + F.when(r * 2 >= d, 1).otherwise(0)
+    return (q.cast(INT38) / 100).cast(OUT2)

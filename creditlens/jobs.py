@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
 from creditlens.plans import reports as _reports
+from creditlens.plans import segments as _seg
 from creditlens.sources import tables as _tables
 
 
@@ -19,6 +20,10 @@ def _loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean.clean_loans(_tables.loan_book(spark, base_dir))
 
 
+def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _clean.parsed_loans(_tables.loan_book(spark, base_dir))
+
+
 def clean_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 14-column clean loan view over the folder's loan book."""
     return _loans(spark, base_dir)
@@ -52,3 +57,143 @@ def npa_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-offs per issue month with trailing mean and month-over-month change."""
     return _reports.monthly_trend(_loans(spark, base_dir))
+
+
+def subgrade_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per sub-grade against the pooled rate."""
+    return _seg.subgrade_benchmark(_parsed(spark, base_dir))
+
+
+def purpose_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate and pricing per loan purpose against the pooled rate."""
+    return _seg.purpose_benchmark(_parsed(spark, base_dir))
+
+
+def term_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate and pricing per loan term against the pooled rate."""
+    return _seg.term_benchmark(_parsed(spark, base_dir))
+
+
+def home_ownership_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate and pricing by home ownership against the pooled rate."""
+    return _seg.home_ownership_benchmark(_parsed(spark, base_dir))
+
+
+def emp_length_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate and pricing by employment length against the pooled rate."""
+    return _seg.emp_length_benchmark(_parsed(spark, base_dir))
+
+
+def pricing_gap_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean interest rate minus charge-off rate per grade."""
+    return _seg.pricing_gap_by_grade(_loans(spark, base_dir))
+
+
+def grade_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per grade with a Wilson 95 % interval."""
+    return _seg.grade_rate_intervals(_loans(spark, base_dir))
+
+
+def exposure_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funding, payments and funding share per loan status."""
+    return _seg.exposure_by_status(_loans(spark, base_dir))
+
+
+def payment_progress_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and recoveries against funding per issue year."""
+    return _seg.payment_progress_by_vintage(_loans(spark, base_dir))
+
+
+def fico_band_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per 20-point credit-score band with cumulative rate."""
+    return _seg.fico_band_curve(_loans(spark, base_dir))
+
+
+def dti_band_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per 5-point DTI band with cumulative rate."""
+    return _seg.dti_band_curve(_loans(spark, base_dir))
+
+
+def int_rate_band_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per 2-point interest-rate band with cumulative rate."""
+    return _seg.int_rate_band_curve(_loans(spark, base_dir))
+
+
+def income_band_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per stated-income band."""
+    return _seg.income_band_curve(_parsed(spark, base_dir))
+
+
+def fico_dti_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate on a credit-score x DTI band grid."""
+    return _seg.fico_dti_grid(_loans(spark, base_dir))
+
+
+def grade_vintage_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate per issue year and grade, ranked within the year."""
+    return _seg.grade_vintage_matrix(_loans(spark, base_dir))
+
+
+def state_grade_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State x grade totals with state subtotals and a grand total."""
+    return _seg.state_grade_rollup(_loans(spark, base_dir))
+
+
+def risk_tier_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk-tier mix and charge-off rate per state."""
+    return _seg.risk_tier_by_state(_loans(spark, base_dir))
+
+
+def risk_tier_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk-tier mix and charge-off rate per issue year."""
+    return _seg.risk_tier_by_vintage(_loans(spark, base_dir))
+
+
+def npa_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-performing buckets and recoveries per state."""
+    return _seg.npa_by_state(_loans(spark, base_dir))
+
+
+def npa_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-performing buckets and recoveries per issue year."""
+    return _seg.npa_by_vintage(_loans(spark, base_dir))
+
+
+def vintage_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five largest states by funding within each issue year."""
+    return _seg.vintage_top_states(_loans(spark, base_dir))
+
+
+def state_share_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States ranked by funding with cumulative share."""
+    return _seg.state_share_pareto(_loans(spark, base_dir))
+
+
+def state_concentration_hhi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl index of state funding, overall and per year."""
+    return _seg.state_concentration_hhi(_loans(spark, base_dir))
+
+
+def state_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly charge-off trend per state."""
+    return _seg.state_monthly_trend(_loans(spark, base_dir))
+
+
+def grade_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly charge-off trend per grade."""
+    return _seg.grade_monthly_trend(_loans(spark, base_dir))
+
+
+def issuance_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly origination volume with trailing mean and running total."""
+    return _seg.issuance_monthly_volume(_loans(spark, base_dir))
+
+
+def loan_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off flag, risk tier and NPA bucket per clean loan."""
+    return _seg.loan_flags(_loans(spark, base_dir))
+
+
+def emp_title_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate and pricing per normalised job title."""
+    return _seg.emp_title_risk(_parsed(spark, base_dir))
