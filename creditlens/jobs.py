@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
+from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
 from creditlens.plans import segments as _seg
+from creditlens.sources import store as _store
 from creditlens.sources import tables as _tables
 
 
@@ -197,3 +199,55 @@ def loan_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def emp_title_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-off rate and pricing per normalised job title."""
     return _seg.emp_title_risk(_parsed(spark, base_dir))
+
+
+def book_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the raw loan table without exact repeats (with copy counts) and reads it back."""
+    out = _store.job_dir(spark, "book_dedup", base_dir) + "/loan_book_dedup"
+    return _store.stored(_quality.book_dedup(_tables.loan_book(spark, base_dir)), out)
+
+
+def duplicate_loan_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan ids on several raw rows, exact repeats told from conflicting records."""
+    return _quality.duplicate_loan_ids(_tables.loan_book(spark, base_dir))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, blanks and distinct values of every raw loan column."""
+    return _quality.column_profile(_tables.loan_book(spark, base_dir))
+
+
+def issue_date_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raw issue-date texts with counts and parse results."""
+    return _quality.issue_date_audit(_tables.loan_book(spark, base_dir))
+
+
+def rate_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raw interest-rate and DTI texts with counts and parsed values."""
+    return _quality.rate_text_audit(_tables.loan_book(spark, base_dir))
+
+
+def status_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct status texts of the book and the feed with their classification."""
+    return _quality.status_vocabulary(_tables.loan_book(spark, base_dir), _tables.status_feed(spark, base_dir))
+
+
+def loan_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the quarantine table of raw rows failing validity checks and reads it back."""
+    out = _store.job_dir(spark, "loan_quarantine", base_dir) + "/loan_quarantine"
+    return _store.stored(_quality.loan_quarantine(_tables.loan_book(spark, base_dir)), out)
+
+
+def book_load_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows loaded per month with late and unparsed counts."""
+    return _quality.book_load_batches(_tables.loan_book(spark, base_dir))
+
+
+def borrower_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exposure and outcomes per borrower with several loan records."""
+    return _quality.borrower_exposure(_parsed(spark, base_dir))
+
+
+def repeat_borrower_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate of single against repeat borrowers."""
+    return _quality.repeat_borrower_risk(_parsed(spark, base_dir))
