@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
+from creditlens.plans import feed as _feed
 from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
 from creditlens.plans import segments as _seg
@@ -251,3 +252,82 @@ def borrower_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeat_borrower_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-off rate of single against repeat borrowers."""
     return _quality.repeat_borrower_risk(_parsed(spark, base_dir))
+
+
+def _feed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _tables.status_feed(spark, base_dir)
+
+
+def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The servicing feed with redelivered copies dropped."""
+    return _feed.feed_dedup(_feed_table(spark, base_dir))
+
+
+def orphan_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status events naming no loan of the loan table."""
+    return _feed.orphan_events(_feed_table(spark, base_dir), _tables.loan_book(spark, base_dir))
+
+
+def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status events received more than a day after they happened."""
+    return _feed.late_events(_feed_table(spark, base_dir))
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the quarantine table of unusable servicing events and reads it back."""
+    out = _store.job_dir(spark, "feed_quarantine", base_dir) + "/feed_quarantine"
+    df = _feed.feed_quarantine(_feed_table(spark, base_dir), _tables.loan_book(spark, base_dir))
+    return _store.stored(df, out)
+
+
+def status_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every loan's status as known at the default instant."""
+    return _feed.status_as_of(_feed_table(spark, base_dir))
+
+
+def status_history_scd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the status history (validity intervals per loan) and reads it back."""
+    out = _store.job_dir(spark, "status_history_scd", base_dir) + "/status_history"
+    return _store.stored(_feed.status_history_scd(_feed_table(spark, base_dir)), out)
+
+
+def roll_rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status transition counts and roll rates."""
+    return _feed.roll_rate_matrix(_feed_table(spark, base_dir))
+
+
+def monthly_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end loans per status rebuilt from the feed."""
+    return _feed.monthly_status_snapshot(_feed_table(spark, base_dir))
+
+
+def chargeoff_events_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off events by the month they happened."""
+    return _feed.chargeoff_events_by_month(_feed_table(spark, base_dir))
+
+
+def status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the loan table merged with the feed's latest statuses and reads it back."""
+    out = _store.job_dir(spark, "status_upsert", base_dir) + "/loan_book_current_status"
+    df = _feed.status_upsert(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+    return _store.stored(df, out)
+
+
+def grade_benchmark_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade benchmark before and after merging the feed."""
+    return _feed.grade_benchmark_drift(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def time_to_chargeoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months from issue to first charge-off per grade."""
+    return _feed.time_to_chargeoff(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def vintage_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative charge-off rate per issue year by months on book."""
+    return _feed.vintage_seasoning_curve(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def status_markov_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status mix projected twelve months ahead with the feed's roll rates."""
+    return _feed.status_markov_projection(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
