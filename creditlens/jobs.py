@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
 from creditlens.plans import feed as _feed
+from creditlens.plans import ingest as _ingest
 from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
+from creditlens.plans import runs as _runs
 from creditlens.plans import segments as _seg
 from creditlens.sources import store as _store
 from creditlens.sources import tables as _tables
@@ -331,3 +333,53 @@ def vintage_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_markov_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status mix projected twelve months ahead with the feed's roll rates."""
     return _feed.status_markov_projection(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the typed loan table parsed from the delivery files and reads it back."""
+    out = _store.job_dir(spark, "csv_ingest", base_dir) + "/loan_table"
+    return _ingest.csv_ingest_to_table(_tables.loan_files(spark, base_dir), out)
+
+
+def incremental_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads delivery files not loaded before into the loan table; returns the load log."""
+    loader = _ingest.FileLoad(spark, _store.job_dir(spark, "incremental_file_load", base_dir))
+    loader.load(_tables.loan_files(spark, base_dir))
+    return loader.load_log()
+
+
+def portfolio_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the clean table and six report tables (restartable); rows per report."""
+    root = _store.job_dir(spark, "portfolio_reports_run", base_dir)
+    return _runs.portfolio_reports_run(_tables.loan_book(spark, base_dir), root)
+
+
+def clean_table_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the clean table partitioned by issue year and reads it back."""
+    path = _store.job_dir(spark, "clean_table_store", base_dir) + "/clean_loans"
+    return _runs.clean_table_store(_tables.loan_book(spark, base_dir), path)
+
+
+def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the six reports as CSV files; rows per report."""
+    root = _store.job_dir(spark, "report_csv_export", base_dir)
+    return _runs.report_csv_export(_tables.loan_book(spark, base_dir), root)
+
+
+def incremental_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applies pending load months to stored per-month totals; returns the trend."""
+    job = _runs.IncrementalMonthlyTrend(spark, _store.job_dir(spark, "incremental_monthly_trend", base_dir))
+    job.apply(_tables.loan_book(spark, base_dir))
+    return job.report()
+
+
+def loan_book_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges the loan book, one load year per batch, into the current-loan table."""
+    from pyspark.sql import functions as F
+
+    raw = _tables.loan_book(spark, base_dir)
+    table = _runs.LoanBookUpsert(spark, _store.job_dir(spark, "loan_book_upsert", base_dir))
+    year = F.year(F.col("loaded_at"))
+    for (y,) in raw.select(year.alias("y")).distinct().orderBy("y").collect():
+        table.merge(raw.where(year == y), name=f"loaded-{y}")
+    return table.table()

@@ -39,15 +39,20 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
-    def current(self) -> DataFrame | None:
+    def current(self, part: str = "data") -> DataFrame | None:
+        """The committed content of one part of the table, or None before the first commit."""
         v = self.version
-        return store.read_table(self.spark, self.path(v)) if v else None
+        return store.read_table(self.spark, f"{self.path(v)}/{part}") if v else None
 
-    def commit(self, df: DataFrame, batches=(), partition_by=None) -> DataFrame:
-        """Write ``df`` as the next version and make it current, recording ``batches``."""
+    def commit(self, parts: dict[str, DataFrame], batches=()) -> int:
+        """Write ``parts`` as the next version and make it current, recording ``batches``.
+
+        All parts of a version become visible together, with the single pointer update.
+        """
         pointer = self._pointer()
         nxt = int(pointer["version"]) + 1
-        store.replace_table(df, self.path(nxt), partition_by)
+        for name, df in parts.items():
+            store.replace_table(df, f"{self.path(nxt)}/{name}")
         pointer = {"version": nxt, "batches": list(pointer["batches"]) + list(batches)}
         store.write_text(self.spark, f"{self.root}/_CURRENT", json.dumps(pointer))
-        return store.read_table(self.spark, self.path(nxt))
+        return nxt
