@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
+from creditlens.plans import approx as _approx
 from creditlens.plans import feed as _feed
 from creditlens.plans import ingest as _ingest
+from creditlens.plans import models as _models
 from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
 from creditlens.plans import runs as _runs
@@ -383,3 +385,49 @@ def loan_book_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     for (y,) in raw.select(year.alias("y")).distinct().orderBy("y").collect():
         table.merge(raw.where(year == y), name=f"loaded-{y}")
     return table.table()
+
+
+def approx_distinct_borrowers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct borrowers per state."""
+    return _approx.approx_distinct_borrowers_by_state(_parsed(spark, base_dir))
+
+
+def approx_quantiles_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of DTI and credit score per grade."""
+    return _approx.approx_quantiles_by_grade(_loans(spark, base_dir))
+
+
+def approx_top_emp_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent normalised job titles."""
+    return _approx.approx_top_emp_titles(_parsed(spark, base_dir))
+
+
+def stratified_loan_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-percent seeded sample of clean loans drawn within each grade."""
+    return _approx.stratified_loan_sample(_loans(spark, base_dir))
+
+
+def default_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fits and saves the logistic default model; returns its coefficients."""
+    path = _store.job_dir(spark, "default_model", base_dir) + "/model"
+    return _models.default_model_train(_loans(spark, base_dir), model_path=path)
+
+
+def default_score_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores open loans with the default model (scores are written); compares per grade."""
+    loans = _loans(spark, base_dir)
+    path = _store.job_dir(spark, "default_model", base_dir) + "/model"
+    if _store.exists(spark, path + "/metadata"):
+        coef = _models.coefficients(_models.load_model(spark, path))
+    else:
+        model = _models.fit_default_model(loans)
+        model.write().overwrite().save(path)
+        coef = _models.coefficients(model)
+    scores_path = _store.job_dir(spark, "default_score_by_grade", base_dir) + "/loan_scores"
+    scores = _store.stored(_models.score_loans(loans, coef), scores_path)
+    return _models.default_score_by_grade(loans, coef, scores)
+
+
+def borrower_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-means risk segments on credit score, DTI and interest rate."""
+    return _models.borrower_segments(_loans(spark, base_dir))
