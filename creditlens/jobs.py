@@ -20,6 +20,8 @@ from creditlens.plans import reports as _reports
 from creditlens.plans import runs as _runs
 from creditlens.plans import segments as _seg
 from creditlens.sources import store as _store
+from creditlens.streaming import book as _sbook
+from creditlens.streaming import feed as _sfeed
 from creditlens.sources import tables as _tables
 
 
@@ -431,3 +433,50 @@ def default_score_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
 def borrower_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-means risk segments on credit score, DTI and interest rate."""
     return _models.borrower_segments(_loans(spark, base_dir))
+
+
+def _stream_dirs(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
+    root = _store.job_dir(spark, job, base_dir)
+    return root, root + "/_checkpoint"
+
+
+def stream_book_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the loan book through cleaning into the clean table; returns the table."""
+    root, ckpt = _stream_dirs(spark, "stream_book_clean", base_dir)
+    source = _tables.table_path(base_dir, _tables.LOAN_BOOK)
+    return _sbook.stream_book_clean(spark, source, root + "/clean_loans", ckpt)
+
+
+def stream_grade_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the loan book into running per-grade totals; returns the benchmark."""
+    root, ckpt = _stream_dirs(spark, "stream_grade_benchmark", base_dir)
+    source = _tables.table_path(base_dir, _tables.LOAN_BOOK)
+    return _sbook.stream_grade_benchmark(spark, source, root + "/state", ckpt)
+
+
+def stream_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the feed into an event table without redeliveries; returns the table."""
+    root, ckpt = _stream_dirs(spark, "stream_feed_dedup", base_dir)
+    source = _tables.table_path(base_dir, _tables.STATUS_FEED)
+    return _sfeed.stream_feed_dedup(spark, source, root + "/events", ckpt)
+
+
+def stream_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the feed into a live latest-status table; returns the table."""
+    root, ckpt = _stream_dirs(spark, "stream_status_upsert", base_dir)
+    source = _tables.table_path(base_dir, _tables.STATUS_FEED)
+    return _sfeed.stream_status_upsert(spark, source, root, ckpt)
+
+
+def stream_daily_chargeoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the feed into daily charge-off counts; returns them."""
+    root, ckpt = _stream_dirs(spark, "stream_daily_chargeoffs", base_dir)
+    source = _tables.table_path(base_dir, _tables.STATUS_FEED)
+    return _sfeed.stream_daily_chargeoffs(spark, source, root, ckpt)
+
+
+def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the feed into per-day lateness totals; returns them."""
+    root, ckpt = _stream_dirs(spark, "stream_late_arrivals", base_dir)
+    source = _tables.table_path(base_dir, _tables.STATUS_FEED)
+    return _sfeed.stream_late_arrivals(spark, source, root, ckpt)

@@ -20,14 +20,15 @@ from creditlens.operators import segments as seg
 from creditlens.plans import sqltext as sq
 
 
-def grade_benchmark(loans: DataFrame, grades=rules.GRADES) -> DataFrame:
-    """Charge-off rate, mean rate and mean amount per grade against the pooled rate.
-
-    The benchmark is 100 * (all charge-offs) / (all loans) over the listed grades, not the
-    mean of the grade rates; a grade exactly at the benchmark is 'Below Benchmark'.
-    """
+def grade_totals(loans: DataFrame, grades=rules.GRADES) -> DataFrame:
+    """Additive per-grade totals behind the grade benchmark (rows, charge-offs, sums, counts)."""
     pop = loans.where(F.col("grade").isin(*grades))
-    g = seg.with_pooled(seg.summarize(pop, "grade", means=["int_rate_clean", "loan_amnt"]))
+    return seg.summarize(pop, "grade", means=["int_rate_clean", "loan_amnt"])
+
+
+def grade_benchmark_from_totals(totals: DataFrame) -> DataFrame:
+    """The grade benchmark report from per-grade totals (see :func:`grade_totals`)."""
+    g = seg.with_pooled(totals)
     return g.select(
         "grade",
         F.col("n").alias("total_loans"),
@@ -40,6 +41,15 @@ def grade_benchmark(loans: DataFrame, grades=rules.GRADES) -> DataFrame:
     ).orderBy(F.desc("charge_off_rate_pct"), F.asc("grade"))
 
 
+def grade_benchmark(loans: DataFrame, grades=rules.GRADES) -> DataFrame:
+    """Charge-off rate, mean rate and mean amount per grade against the pooled rate.
+
+    The benchmark is 100 * (all charge-offs) / (all loans) over the listed grades, not the
+    mean of the grade rates; a grade exactly at the benchmark is 'Below Benchmark'.
+    """
+    return grade_benchmark_from_totals(grade_totals(loans, grades))
+
+
 def vintage_cohorts(loans: DataFrame) -> DataFrame:
     """Loans, funding and charge-off rate per issue year, with the worst-vintage rank.
 

@@ -131,21 +131,31 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
     return data.select("file_name", *cols)
 
 
-def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of a folder as ``(file_name, line_no, line)`` without a per-file loop.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers for text lines tagged with their file and split start.
 
-    A file may be split across tasks: lines keep their order within each split, and a
-    split's first line number comes from the line counts of the splits before it.
+    ``raw`` has ``file_name``, ``_start`` (the split's byte offset) and ``line``, in scan
+    order.  Lines keep their order within each split; a split's first line number
+    comes from the line counts of the splits before it.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     per_file = Window.partitionBy("file_name").orderBy("_start")
     splits = splits.withColumn("_before", F.sum("_n").over(per_file) - F.col("_n"))
     joined = raw.join(splits.select("file_name", "_start", "_first", "_before"), ["file_name", "_start"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
     return joined.select("file_name", line_no.alias("line_no"), "line")
+
+
+def tagged_lines(text_df: DataFrame) -> DataFrame:
+    """File name, split start and line of a text scan (batch or streaming)."""
+    return text_df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the CSV files of a folder as ``(file_name, line_no, line)`` without a per-file loop."""
+    return number_lines(tagged_lines(spark.read.text(path)))

@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder was fully committed."""
     return exists(spark, f"{path}/_SUCCESS")
