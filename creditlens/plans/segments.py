@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import exact, parsing, rules
 from creditlens.operators import segments as seg
 from creditlens.plans import reports
+from creditlens.plans import sqltext as sq
 
 
 # ---------------------------------------------------------------- attribute benchmarks
@@ -387,3 +388,248 @@ def emp_title_risk(parsed: DataFrame, min_count: int = 50) -> DataFrame:
         seg.mean_of("loan_amnt").alias("avg_loan_amnt"),
     ).orderBy(F.desc("loans"), "title_key")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _benchmark_sql(key: str, where: str = "") -> str:
+    return sq.with_parsed(f"""
+, g AS (
+  SELECT {key}, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s, count(int_rate_clean) AS c
+  FROM parsed {where} GROUP BY {key}
+), p AS (SELECT *, sum(k) OVER () AS pk, sum(n) OVER () AS pn FROM g)
+SELECT {key}, n AS total_loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('s', 'c', 4)} AS avg_int_rate, {sq.pct('pk', 'pn')} AS portfolio_rate_pct,
+       CASE WHEN {sq.gt('k', 'n', 'pk', 'pn')} THEN 'Above Benchmark' ELSE 'Below Benchmark' END AS benchmark_flag
+FROM p""")
+
+
+SUBGRADE_BENCHMARK_SQL = _benchmark_sql("sub_grade", "WHERE sub_grade IS NOT NULL")
+PURPOSE_BENCHMARK_SQL = _benchmark_sql("purpose")
+TERM_BENCHMARK_SQL = _benchmark_sql("term")
+HOME_OWNERSHIP_BENCHMARK_SQL = _benchmark_sql("home_ownership")
+EMP_LENGTH_BENCHMARK_SQL = _benchmark_sql("emp_length")
+
+PRICING_GAP_BY_GRADE_SQL = sq.with_clean(f"""
+, g AS (
+  SELECT grade, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s, count(int_rate_clean) AS c
+  FROM clean WHERE grade IN {sq.GRADES} GROUP BY grade
+), x AS (
+  SELECT *, CAST(s * 10000 AS HUGEINT) * n - CAST(1000000 AS HUGEINT) * k * c AS gn,
+         CASE WHEN c > 0 THEN CAST(10000 AS HUGEINT) * c * n END AS gd
+  FROM g
+)
+SELECT grade, n AS total_loans, {sq.rounded('s', 'c', 4)} AS avg_int_rate, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('gn', 'gd')} AS pricing_gap_pp, CASE WHEN c > 0 THEN gn < 0 END AS underpriced
+FROM x""")
+
+GRADE_RATE_INTERVALS_SQL = sq.with_clean(f"""
+, g AS (SELECT grade, count(*) AS n, sum({sq.CO}) AS k FROM clean WHERE grade IN {sq.GRADES} GROUP BY grade)
+, p AS (SELECT *, 100.0 * sum(k) OVER () / sum(n) OVER () AS pooled, k::DOUBLE / n AS r, 1.959964 AS z FROM g)
+, w AS (
+  SELECT *, (r + z*z / (2*n)) / (1 + z*z / n) AS centre,
+         z * sqrt(r * (1 - r) / n + z*z / (4.0*n*n)) / (1 + z*z / n) AS half
+  FROM p
+), b AS (
+  SELECT grade, n, k, 100 * r AS rate_pct,
+         least(greatest(0.0, 100 * (centre - half)), 100 * r) AS lower_pct,
+         greatest(least(100.0, 100 * (centre + half)), 100 * r) AS upper_pct, pooled
+  FROM w
+)
+SELECT grade, n, k, rate_pct, lower_pct, upper_pct,
+       (pooled < lower_pct OR pooled > upper_pct) AS separated_from_pooled
+FROM b""")
+
+EXPOSURE_BY_STATUS_SQL = sq.with_clean(f"""
+, g AS (SELECT loan_status, count(*) AS n, sum(funded_amnt) AS f, sum(total_pymnt) AS p FROM clean GROUP BY loan_status)
+, t AS (SELECT *, sum(f) OVER () AS tf FROM g)
+SELECT loan_status, n AS total_loans, {sq.rounded('f', '1', 2)} AS total_funded_amnt,
+       {sq.rounded('p', '1', 8)} AS total_paid, {sq.pct('f', 'tf', 2, 2)} AS funded_share_pct,
+       coalesce(loan_status IN ('Charged Off', 'Default'), false) AS is_charge_off
+FROM t""")
+
+PAYMENT_PROGRESS_BY_VINTAGE_SQL = sq.with_clean(f"""
+, g AS (
+  SELECT vintage_year, sum(funded_amnt) AS f, sum(total_pymnt) AS p, sum(recoveries) AS r,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN total_pymnt END) AS pb,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN funded_amnt END) AS fb
+  FROM clean WHERE vintage_year IS NOT NULL GROUP BY vintage_year
+)
+SELECT vintage_year, {sq.rounded('f', '1', 2)} AS total_funded_amnt, {sq.rounded('p', '1', 8)} AS total_paid,
+       {sq.rounded('r', '1', 8)} AS total_recoveries, {sq.pct('pb', 'fb', 8, 2)} AS paid_ratio_pct
+FROM g""")
+
+
+def _band_curve_sql(col: str, width: int, typ: str) -> str:
+    return sq.with_clean(f"""
+, b AS (SELECT *, CAST(floor({col} / {width}) * {width} AS {typ}) AS band_low FROM clean WHERE {col} IS NOT NULL)
+, g AS (SELECT band_low, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s, count(int_rate_clean) AS c
+        FROM b GROUP BY band_low)
+, w AS (SELECT *, sum(k) OVER (ORDER BY band_low) AS ck, sum(n) OVER (ORDER BY band_low) AS cn FROM g)
+SELECT band_low, n AS total_loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('s', 'c', 4)} AS avg_int_rate, {sq.pct('ck', 'cn')} AS cumulative_rate_pct
+FROM w""")
+
+
+FICO_BAND_CURVE_SQL = _band_curve_sql("fico_range_low", 20, "INTEGER")
+DTI_BAND_CURVE_SQL = _band_curve_sql("dti_clean", 5, "DECIMAL(10,4)")
+INT_RATE_BAND_CURVE_SQL = _band_curve_sql("int_rate_clean", 2, "DECIMAL(8,4)")
+
+INCOME_BAND_CURVE_SQL = sq.with_parsed(f"""
+, b AS (SELECT *, CAST(least(floor(annual_inc / 25000) * 25000, 250000) AS DECIMAL(18,2)) AS income_band_low
+        FROM parsed WHERE annual_inc IS NOT NULL)
+, g AS (SELECT income_band_low, count(*) AS n, sum({sq.CO}) AS k, sum(loan_amnt) AS s, count(loan_amnt) AS c
+        FROM b GROUP BY income_band_low)
+SELECT income_band_low, n AS loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('s', 'c', 2)} AS avg_loan_amnt
+FROM g""")
+
+FICO_DTI_GRID_SQL = sq.with_clean(f"""
+, b AS (SELECT *, CAST(floor(fico_range_low / 20) * 20 AS INTEGER) AS fico_band,
+               CAST(floor(dti_clean / 5) * 5 AS DECIMAL(10,4)) AS dti_band
+        FROM clean WHERE fico_range_low IS NOT NULL AND dti_clean IS NOT NULL)
+, g AS (SELECT fico_band, dti_band, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s,
+               count(int_rate_clean) AS c FROM b GROUP BY fico_band, dti_band)
+SELECT fico_band, dti_band, n AS total_loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('s', 'c', 4)} AS avg_int_rate, {sq.tier('fico_band', 'dti_band')} AS risk_tier
+FROM g""")
+
+GRADE_VINTAGE_MATRIX_SQL = sq.with_clean(f"""
+, g AS (SELECT vintage_year, grade, count(*) AS n, sum({sq.CO}) AS k, sum(funded_amnt) AS f FROM clean
+        WHERE grade IN {sq.GRADES} AND vintage_year IS NOT NULL GROUP BY vintage_year, grade)
+SELECT vintage_year, grade, n AS total_loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('f', '1', 2)} AS total_funded_amnt,
+       CAST(rank() OVER (PARTITION BY vintage_year ORDER BY {sq.rate_order('k', 'n')}) AS INTEGER) AS rank_in_year
+FROM g""")
+
+STATE_GRADE_ROLLUP_SQL = sq.with_clean(f"""
+, g AS (SELECT addr_state, grade, count(*) AS n, sum({sq.CO}) AS k, sum(funded_amnt) AS f,
+               grouping(addr_state, grade) AS gid
+        FROM clean WHERE addr_state IS NOT NULL AND grade IN {sq.GRADES} GROUP BY ROLLUP (addr_state, grade))
+SELECT CASE gid WHEN 0 THEN 'cell' WHEN 1 THEN 'state' ELSE 'total' END AS level, addr_state, grade,
+       n AS total_loans, {sq.rounded('f', '1', 2)} AS total_funded_amnt, k AS charged_off_count,
+       {sq.pct('k', 'n')} AS charge_off_rate_pct
+FROM g""")
+
+
+def _tier_mix_sql(key: str) -> str:
+    return sq.with_clean(f"""
+, t AS (SELECT *, {sq.tier()} AS risk_tier FROM clean)
+, g AS (SELECT {key}, risk_tier, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s, count(int_rate_clean) AS c
+        FROM t WHERE risk_tier IS NOT NULL AND {key} IS NOT NULL GROUP BY {key}, risk_tier)
+, w AS (SELECT *, sum(n) OVER (PARTITION BY {key}) AS kn FROM g)
+SELECT {key}, risk_tier, n AS borrower_count, {sq.pct('n', 'kn')} AS tier_share_pct,
+       {sq.pct('k', 'n')} AS tier_charge_off_rate_pct, {sq.rounded('s', 'c', 4)} AS avg_int_rate
+FROM w""")
+
+
+RISK_TIER_BY_STATE_SQL = _tier_mix_sql("addr_state")
+RISK_TIER_BY_VINTAGE_SQL = _tier_mix_sql("vintage_year")
+
+
+def _npa_by_sql(key: str) -> str:
+    return sq.with_clean(f"""
+, b AS (SELECT *, {sq.NPA} AS npa_bucket FROM clean WHERE {key} IS NOT NULL)
+, g AS (SELECT {key}, npa_bucket, count(*) AS loan_count, sum(loan_amnt - total_pymnt) AS o,
+               sum(recoveries) AS rec, sum(loan_amnt) AS amt
+        FROM b WHERE npa_bucket IS NOT NULL GROUP BY {key}, npa_bucket)
+SELECT {key}, npa_bucket, loan_count, {sq.rounded('o', '1', 8)} AS total_outstanding_principal,
+       {sq.rounded('rec', '1', 8)} AS total_recoveries, {sq.pct('rec', 'amt', 8, 2)} AS recovery_rate_pct
+FROM g""")
+
+
+NPA_BY_STATE_SQL = _npa_by_sql("addr_state")
+NPA_BY_VINTAGE_SQL = _npa_by_sql("vintage_year")
+
+VINTAGE_TOP_STATES_SQL = sq.with_clean(f"""
+, g AS (SELECT vintage_year, addr_state, count(*) AS n, sum({sq.CO}) AS k, sum(funded_amnt) AS f FROM clean
+        WHERE vintage_year IS NOT NULL AND addr_state IS NOT NULL GROUP BY vintage_year, addr_state)
+, w AS (SELECT *, sum(f) OVER (PARTITION BY vintage_year) AS yf,
+               rank() OVER (PARTITION BY vintage_year ORDER BY f DESC NULLS LAST) AS r FROM g)
+SELECT vintage_year, addr_state, n AS total_loans, {sq.rounded('f', '1', 2)} AS total_funded_amnt,
+       {sq.pct('f', 'yf', 2, 2)} AS share_of_year_pct, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       CAST(r AS INTEGER) AS state_rank
+FROM w WHERE r <= 5""")
+
+STATE_SHARE_PARETO_SQL = sq.with_clean(f"""
+, g AS (SELECT addr_state, sum(funded_amnt) AS f FROM clean WHERE addr_state IS NOT NULL GROUP BY addr_state)
+, w AS (SELECT *, sum(f) OVER () AS tf, rank() OVER (ORDER BY f DESC NULLS LAST) AS r,
+               sum(f) OVER (ORDER BY f DESC NULLS LAST, addr_state ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf
+        FROM g)
+SELECT addr_state, {sq.rounded('f', '1', 2)} AS total_funded_amnt, {sq.pct('f', 'tf', 2, 2)} AS share_pct,
+       CAST(r AS INTEGER) AS funded_rank, {sq.pct('cf', 'tf', 2, 2)} AS cumulative_share_pct
+FROM w""")
+
+
+def _hhi_sql(keys: str, source: str) -> str:
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}," if keys else ""
+    return f"""
+  SELECT {sel} sum(CAST(f * 100 AS HUGEINT) * CAST(f * 100 AS HUGEINT)) AS sq,
+         sum(CAST(f * 100 AS HUGEINT)) AS tot, count(*) AS states,
+         arg_min(addr_state, (-f, addr_state)) AS largest_state
+  FROM {source} {group}"""
+
+
+STATE_CONCENTRATION_HHI_SQL = sq.with_clean(f"""
+, ys AS (SELECT vintage_year, addr_state, sum(funded_amnt) AS f FROM clean
+         WHERE addr_state IS NOT NULL AND funded_amnt IS NOT NULL GROUP BY vintage_year, addr_state)
+, al AS (SELECT addr_state, sum(f) AS f FROM ys GROUP BY addr_state)
+, h AS (
+  SELECT 'YEAR' AS scope, * FROM ({_hhi_sql('vintage_year', 'ys')})
+  UNION ALL
+  SELECT 'ALL' AS scope, CAST(NULL AS INTEGER) AS vintage_year, * FROM ({_hhi_sql('', 'al')})
+), q AS (
+  SELECT *, CASE WHEN tot > 0 THEN (2 * sq * 1000000 + tot * tot) // (2 * tot * tot) END AS hq FROM h
+)
+SELECT scope, vintage_year, (CAST(hq AS DECIMAL(36,0)) * CAST(0.01 AS DECIMAL(2,2)))::DECIMAL(38,2) AS hhi,
+       states, largest_state
+FROM q""")
+
+
+def _trend_sql(key: str, where: str) -> str:
+    return sq.with_clean(f"""
+, g AS (SELECT {key}, issue_month, count(*) AS n, sum({sq.CO}) AS k FROM clean
+        WHERE issue_month IS NOT NULL AND {where} GROUP BY {key}, issue_month)
+, w AS (
+  SELECT *, sum(k) OVER (PARTITION BY {key} ORDER BY issue_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rs,
+         count(k) OVER (PARTITION BY {key} ORDER BY issue_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rc,
+         lag(k) OVER (PARTITION BY {key} ORDER BY issue_month) AS prev
+  FROM g
+)
+SELECT {key}, strftime(issue_month, '%Y-%m') AS loan_month, n AS total_loans_issued, k AS charged_off_count,
+       {sq.pct('k', 'n')} AS charge_off_rate_pct, {sq.rounded('rs', 'rc')} AS rolling_3mo_avg_chargeoffs,
+       prev AS prev_month_chargeoffs, {sq.pct('k - prev', 'prev')} AS mom_change_pct
+FROM w""")
+
+
+STATE_MONTHLY_TREND_SQL = _trend_sql("addr_state", "addr_state IS NOT NULL")
+GRADE_MONTHLY_TREND_SQL = _trend_sql("grade", f"grade IN {sq.GRADES}")
+
+ISSUANCE_MONTHLY_VOLUME_SQL = sq.with_clean(f"""
+, g AS (SELECT issue_month, count(*) AS n, sum(funded_amnt) AS f FROM clean WHERE issue_month IS NOT NULL
+        GROUP BY issue_month)
+, w AS (
+  SELECT *, sum(f) OVER (ORDER BY issue_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rs,
+         count(f) OVER (ORDER BY issue_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rc,
+         lag(f) OVER (ORDER BY issue_month) AS prev,
+         sum(f) OVER (ORDER BY issue_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf
+  FROM g
+)
+SELECT strftime(issue_month, '%Y-%m') AS loan_month, n AS loans_issued, {sq.rounded('f', '1', 2)} AS funded_amnt,
+       {sq.rounded('rs', 'rc', 2)} AS rolling_3mo_avg_funded, {sq.pct('f - prev', 'prev', 2, 2)} AS mom_change_pct,
+       {sq.rounded('cf', '1', 2)} AS cumulative_funded
+FROM w""")
+
+LOAN_FLAGS_SQL = sq.with_clean(f"""
+SELECT id, CAST({sq.CO} AS INTEGER) AS charge_off_flag, {sq.tier()} AS risk_tier, {sq.NPA} AS npa_bucket FROM clean""")
+
+EMP_TITLE_RISK_SQL = sq.with_parsed(f"""
+, t AS (SELECT *, nullif(lower(trim(regexp_replace(emp_title, '\\s+', ' ', 'g'), ' ')), '') AS title_key FROM parsed)
+, g AS (SELECT title_key, count(*) AS n, sum({sq.CO}) AS k, sum(int_rate_clean) AS s, count(int_rate_clean) AS c,
+               sum(loan_amnt) AS sa, count(loan_amnt) AS ca
+        FROM t WHERE title_key IS NOT NULL GROUP BY title_key HAVING count(*) >= 50)
+SELECT title_key, n AS loans, k AS charged_off_count, {sq.pct('k', 'n')} AS charge_off_rate_pct,
+       {sq.rounded('s', 'c', 4)} AS avg_int_rate, {sq.rounded('sa', 'ca', 2)} AS avg_loan_amnt
+FROM g""")

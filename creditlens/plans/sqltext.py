@@ -67,3 +67,25 @@ def with_clean(body: str) -> str:
 
 def with_parsed(body: str) -> str:
     return f"WITH parsed AS ({parsed()})\n{body}"
+
+
+def tier(fico: str = "fico_range_low", dti: str = "dti_clean") -> str:
+    return f"""(CASE WHEN {fico} IS NULL OR {dti} IS NULL THEN NULL
+  WHEN {fico} >= 720 AND {dti} <= 15 THEN 'Low Risk'
+  WHEN {fico} < 660 OR {dti} > 30 THEN 'High Risk' ELSE 'Medium Risk' END)"""
+
+
+NPA = """(CASE WHEN loan_status IN ('Charged Off', 'Default') THEN 'Loss'
+  WHEN loan_status = 'Late (31-120 days)' THEN 'Doubtful'
+  WHEN loan_status = 'Late (16-30 days)' THEN 'Substandard' END)"""
+
+GRADES = "('A','B','C','D','E','F','G')"
+
+
+def utc(ts: str) -> str:
+    """A TIMESTAMPTZ as a UTC wall-clock TIMESTAMP."""
+    return f"({ts} AT TIME ZONE 'UTC')"
+
+
+def month_index(d: str) -> str:
+    return f"(year({d}) * 12 + month({d}) - 1)"
