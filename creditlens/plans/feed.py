@@ -17,6 +17,7 @@ from creditlens.operators import events as ev
 from creditlens.operators import segments as seg
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import quality
+from creditlens.plans import sqltext as sq
 from creditlens.sources import store
 
 UTC = dt.timezone.utc
@@ -347,3 +348,168 @@ def status_markov_projection(book: DataFrame, feed: DataFrame, steps: int = 12)
     for part in parts[1:]:
         res = res.unionByName(part)
     return res.where(F.col("share") > 0).orderBy("step", "loan_status")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EVENTS = "WITH e AS (SELECT DISTINCT * FROM loan_status_feed)"
+_USABLE = _EVENTS + ", u AS (SELECT * FROM e WHERE loan_id IS NOT NULL AND loan_status IS NOT NULL)"
+_ORDERED = "ORDER BY event_time, event_id"
+
+FEED_DEDUP_SQL = "SELECT DISTINCT * FROM loan_status_feed"
+
+ORPHAN_EVENTS_SQL = f"""{_EVENTS}
+SELECT event_id, loan_id, event_time FROM e
+WHERE loan_id IS NOT NULL AND loan_id NOT IN (SELECT id FROM loan_book WHERE id IS NOT NULL)"""
+
+LATE_EVENTS_SQL = f"""{_EVENTS}, d AS (SELECT *, epoch_us(received_at) - epoch_us(event_time) AS us FROM e)
+SELECT event_id, loan_id, event_time, received_at, {sq.rounded('us', '3600000000')} AS delay_hours
+FROM d WHERE us > 86400000000"""
+
+FEED_QUARANTINE_SQL = f"""{_EVENTS}
+, r AS (
+  SELECT event_id, loan_id, loan_status, list_filter([
+      CASE WHEN loan_id IS NULL THEN 'missing_loan_id' END,
+      CASE WHEN loan_id IS NOT NULL AND loan_id NOT IN (SELECT id FROM loan_book WHERE id IS NOT NULL)
+           THEN 'unknown_loan' END,
+      CASE WHEN loan_status IS NULL THEN 'missing_status' END,
+      CASE WHEN loan_status IS NOT NULL AND loan_status NOT IN ('Current', 'In Grace Period', 'Late (16-30 days)',
+           'Late (31-120 days)', 'Default', 'Charged Off', 'Fully Paid') THEN 'unknown_status' END,
+      CASE WHEN received_at < event_time THEN 'received_before_event' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM e
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+
+def _latest_sql(where: str = "") -> str:
+    return f"""{_USABLE}
+, k AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) AS rn
+        FROM u {where})
+SELECT loan_id, loan_status, total_pymnt, recoveries, event_id, event_time FROM k WHERE rn = 1"""
+
+
+STATUS_AS_OF_SQL = _latest_sql(
+    "WHERE event_time <= TIMESTAMPTZ '2018-01-01 00:00:00+00' AND received_at <= TIMESTAMPTZ '2018-01-01 00:00:00+00'"
+)
+STREAM_STATUS_UPSERT_SQL = _latest_sql()
+
+STATUS_HISTORY_SCD_SQL = f"""{_USABLE}
+, w AS (SELECT *, lead(event_time) OVER (PARTITION BY loan_id {_ORDERED}) AS nt FROM u)
+SELECT event_id, loan_id, loan_status, event_time AS valid_from, nt AS valid_to, nt IS NULL AS is_current FROM w"""
+
+ROLL_RATE_MATRIX_SQL = f"""{_USABLE}
+, w AS (SELECT *, lag(loan_status) OVER (PARTITION BY loan_id {_ORDERED}) AS prev FROM u)
+, t AS (SELECT prev AS from_status, loan_status AS to_status, count(*) AS transitions FROM w
+        WHERE prev IS NOT NULL GROUP BY 1, 2)
+, o AS (SELECT *, sum(transitions) OVER (PARTITION BY from_status) AS total FROM t)
+SELECT from_status, to_status, transitions, {sq.pct('transitions', 'total')} AS roll_rate_pct FROM o"""
+
+MONTHLY_STATUS_SNAPSHOT_SQL = f"""{_USABLE}
+, m AS (SELECT CAST(d AS DATE) AS month_start FROM range(DATE '2016-01-01', DATE '2019-04-01', INTERVAL 1 MONTH) t(d))
+, c AS (
+  SELECT m.month_start, u.loan_id, u.loan_status,
+         row_number() OVER (PARTITION BY m.month_start, u.loan_id ORDER BY u.event_time DESC, u.event_id DESC) AS rn
+  FROM m JOIN u ON {sq.utc('u.event_time')} < m.month_start + INTERVAL 1 MONTH
+)
+, g AS (SELECT month_start, loan_status, count(*) AS loans FROM c WHERE rn = 1 GROUP BY 1, 2)
+, s AS (SELECT *, sum(loans) OVER (PARTITION BY month_start) AS total FROM g)
+SELECT strftime(month_start, '%Y-%m') AS snapshot_month, loan_status, loans, {sq.pct('loans', 'total')} AS share_pct
+FROM s"""
+
+CHARGEOFF_EVENTS_BY_MONTH_SQL = f"""{_USABLE}
+, c AS (SELECT *, date_trunc('month', {sq.utc('event_time')})::DATE AS m FROM u
+        WHERE loan_status IN ('Charged Off', 'Default'))
+, g AS (SELECT m, count(*) AS ev, count(DISTINCT loan_id) AS loans FROM c GROUP BY m)
+, f AS (SELECT m, count(*) AS first_time FROM (SELECT loan_id, min(m) AS m FROM c GROUP BY loan_id) GROUP BY m)
+, w AS (
+  SELECT g.*, coalesce(f.first_time, 0) AS first_time,
+         sum(ev) OVER (ORDER BY g.m ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rs,
+         count(ev) OVER (ORDER BY g.m ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rc
+  FROM g LEFT JOIN f ON f.m = g.m
+)
+SELECT strftime(m, '%Y-%m') AS event_month, ev AS chargeoff_events, loans AS loans_charged_off,
+       first_time::BIGINT AS first_time_loans, {sq.rounded('rs', 'rc')} AS rolling_3mo_avg_events
+FROM w"""
+
+_UPSERTED = f"""{_USABLE}
+, k AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) AS rn FROM u)
+, l AS (SELECT * FROM k WHERE rn = 1 AND loan_id IN (SELECT id FROM loan_book))
+, upserted AS (
+  SELECT b.id, b.loan_amnt, b.funded_amnt, b.grade,
+         CASE WHEN l.event_id IS NOT NULL THEN l.loan_status ELSE b.loan_status END AS loan_status,
+         b.int_rate, b.issue_d, b.addr_state, b.dti, b.fico_range_low,
+         coalesce(l.total_pymnt, b.total_pymnt) AS total_pymnt, coalesce(l.recoveries, b.recoveries) AS recoveries,
+         b.loaded_at, l.event_id AS last_event_id
+  FROM loan_book b LEFT JOIN l ON l.loan_id = b.id
+  WHERE b.id IS NOT NULL
+)"""
+
+STATUS_UPSERT_SQL = _UPSERTED + "\nSELECT * FROM upserted"
+
+
+def _grade_summary_sql(source: str, tag: str) -> str:
+    return f"""
+  SELECT grade, n AS n_{tag}, k AS k_{tag}, {sq.pct('k', 'n')} AS rate_{tag},
+         CASE WHEN {sq.gt('k', 'n', 'pk', 'pn')} THEN 'Above Benchmark' ELSE 'Below Benchmark' END AS flag_{tag}
+  FROM (SELECT *, sum(k) OVER () AS pk, sum(n) OVER () AS pn FROM (
+    SELECT grade, count(*) AS n, sum({sq.CO}) AS k FROM {source}
+    WHERE id IS NOT NULL AND grade IN {sq.GRADES} GROUP BY grade))"""
+
+
+GRADE_BENCHMARK_DRIFT_SQL = f"""{_UPSERTED}
+, b AS ({_grade_summary_sql('loan_book', 'before')})
+, a AS ({_grade_summary_sql('upserted', 'after')})
+SELECT coalesce(b.grade, a.grade) AS grade, rate_before, rate_after,
+       {sq.pct('CAST(k_after AS HUGEINT) * n_before - CAST(k_before AS HUGEINT) * n_after',
+               'CAST(n_after AS HUGEINT) * n_before')} AS change_pp,
+       flag_before, flag_after,
+       coalesce(flag_before IS NOT NULL AND flag_after IS NOT NULL AND flag_before <> flag_after, false) AS flag_changed
+FROM b FULL JOIN a ON a.grade = b.grade"""
+
+_LOANS = f"""
+, rows AS (SELECT *, {sq.month_of()} AS im FROM loan_book WHERE id IS NOT NULL)
+, loans AS (
+  SELECT id AS loan_id, min(im) AS issue_month,
+         arg_min_null(grade, (loaded_at, grade IS NULL, grade)) AS grade
+  FROM rows WHERE im IS NOT NULL GROUP BY id
+)
+, co AS (
+  SELECT loan_id, date_trunc('month', {sq.utc('min(event_time)')})::DATE AS co_month FROM u
+  WHERE loan_status IN ('Charged Off', 'Default') GROUP BY loan_id
+)"""
+
+TIME_TO_CHARGEOFF_SQL = f"""{_USABLE}{_LOANS}
+, j AS (SELECT l.grade, greatest({sq.month_index('c.co_month')} - {sq.month_index('l.issue_month')}, 0) AS mob
+        FROM loans l JOIN co c ON c.loan_id = l.loan_id WHERE l.grade IN {sq.GRADES})
+, r AS (SELECT *, row_number() OVER (PARTITION BY grade ORDER BY mob) AS rn, count(*) OVER (PARTITION BY grade) AS n
+        FROM j)
+SELECT grade, count(*) AS charged_off_loans, {sq.rounded('sum(mob)', 'count(*)')} AS mean_months,
+       CAST(max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN mob END) AS INTEGER) AS median_months,
+       CAST(max(mob) AS INTEGER) AS max_months
+FROM r GROUP BY grade"""
+
+VINTAGE_SEASONING_CURVE_SQL = f"""{_USABLE}{_LOANS}
+, j AS (SELECT year(l.issue_month) AS vintage_year,
+               CASE WHEN c.co_month IS NOT NULL
+                    THEN greatest({sq.month_index('c.co_month')} - {sq.month_index('l.issue_month')}, 0) END AS mob
+        FROM loans l LEFT JOIN co c ON c.loan_id = l.loan_id)
+, grid AS (SELECT DISTINCT vintage_year, CAST(m AS INTEGER) AS months_on_book FROM j, range(0, 121) t(m))
+SELECT g.vintage_year, g.months_on_book,
+       (SELECT count(*) FROM j WHERE j.vintage_year = g.vintage_year) AS loans,
+       (SELECT count(*) FROM j WHERE j.vintage_year = g.vintage_year AND j.mob <= g.months_on_book) AS cum_charged_off,
+       {sq.pct('(SELECT count(*) FROM j WHERE j.vintage_year = g.vintage_year AND j.mob <= g.months_on_book)',
+               '(SELECT count(*) FROM j WHERE j.vintage_year = g.vintage_year)')} AS cum_rate_pct
+FROM grid g"""
+
+STREAM_DAILY_CHARGEOFFS_SQL = f"""{_USABLE}
+SELECT CAST({sq.utc('event_time')} AS DATE) AS event_day, count(*) AS chargeoff_events,
+       count(DISTINCT loan_id) AS loans
+FROM u WHERE loan_status IN ('Charged Off', 'Default') GROUP BY 1"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""{_EVENTS}
+, d AS (SELECT CAST({sq.utc('received_at')} AS DATE) AS received_day,
+               epoch_us(received_at) - epoch_us(event_time) AS us FROM e)
+SELECT received_day, count(*) AS events, count(CASE WHEN us > 86400000000 THEN 1 END) AS late_events,
+       {sq.rounded('max(us)', '3600000000')} AS max_delay_hours
+FROM d GROUP BY received_day"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions import exact, parsing, rules
+from creditlens.plans import sqltext as sq
 
 
 def book_dedup(raw: DataFrame) -> DataFrame:
@@ -194,3 +195,95 @@ def repeat_borrower_risk(parsed: DataFrame) -> DataFrame:
         F.col("k").alias("charged_off_count"),
         exact.pct("k", "n").alias("charge_off_rate_pct"),
     ).orderBy("borrower_type")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BOOK_DEDUP_SQL = "SELECT *, count(*) AS copies FROM loan_book GROUP BY ALL"
+
+DUPLICATE_LOAN_IDS_SQL = """
+WITH d AS (SELECT *, count(*) AS c FROM loan_book WHERE id IS NOT NULL GROUP BY ALL)
+SELECT id, sum(c)::BIGINT AS row_count, count(*) AS distinct_rows, count(*) > 1 AS conflicting
+FROM d GROUP BY id HAVING sum(c) >= 2"""
+
+_PROFILE_COLUMNS = (
+    ("id", True), ("member_id", False), ("loan_amnt", False), ("funded_amnt", False), ("term", True),
+    ("int_rate", True), ("installment", False), ("grade", True), ("sub_grade", True), ("emp_title", True),
+    ("emp_length", True), ("home_ownership", True), ("annual_inc", False), ("loan_status", True),
+    ("purpose", True), ("issue_d", True), ("addr_state", True), ("dti", True), ("fico_range_low", False),
+    ("fico_range_high", False), ("total_pymnt", False), ("recoveries", False), ("last_pymnt_d", True),
+    ("loan_desc", True), ("loaded_at", False),
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, "
+    + (f"count(CASE WHEN trim({c}, ' ') = '' THEN 1 END)" if text else "CAST(0 AS BIGINT)")
+    + f" AS blank_count, count(DISTINCT {c}) AS distinct_count FROM loan_book"
+    for c, text in _PROFILE_COLUMNS
+)
+
+ISSUE_DATE_AUDIT_SQL = f"""
+WITH g AS (SELECT issue_d, count(*) AS row_count FROM loan_book GROUP BY issue_d)
+, p AS (SELECT *, {sq.year_of()} AS vintage_year, {sq.month_of()} AS issue_month FROM g)
+SELECT issue_d, row_count, vintage_year, issue_month,
+       CASE WHEN vintage_year IS NOT NULL AND issue_month IS NOT NULL THEN 'ok'
+            WHEN vintage_year IS NOT NULL THEN 'year_only' ELSE 'unparsed' END AS parse_state
+FROM p"""
+
+RATE_TEXT_AUDIT_SQL = """
+SELECT 'int_rate' AS column_name, int_rate AS raw_value, count(*) AS row_count,
+       CAST(TRY_CAST(trim(replace(int_rate, '%', ''), ' ') AS DECIMAL(8,4)) AS DECIMAL(10,4)) AS parsed_value
+FROM loan_book GROUP BY int_rate
+UNION ALL
+SELECT 'dti', dti, count(*), TRY_CAST(trim(replace(dti, '%', ''), ' ') AS DECIMAL(10,4))
+FROM loan_book GROUP BY dti"""
+
+STATUS_VOCABULARY_SQL = f"""
+WITH b AS (SELECT loan_status, count(*) AS c FROM loan_book GROUP BY loan_status)
+, f AS (SELECT loan_status, count(DISTINCT event_id) AS c FROM loan_status_feed GROUP BY loan_status)
+, s AS (SELECT loan_status FROM b UNION SELECT loan_status FROM f)
+SELECT s.loan_status, coalesce(b.c, 0)::BIGINT AS book_rows, coalesce(f.c, 0)::BIGINT AS feed_events,
+       coalesce(s.loan_status IN ('Charged Off', 'Default'), false) AS is_charge_off,
+       {sq.NPA.replace('loan_status', 's.loan_status')} AS npa_bucket
+FROM s LEFT JOIN b ON b.loan_status IS NOT DISTINCT FROM s.loan_status
+       LEFT JOIN f ON f.loan_status IS NOT DISTINCT FROM s.loan_status"""
+
+LOAN_QUARANTINE_SQL = f"""
+WITH p AS ({sq.parsed('loan_book', '')})
+, r AS (
+  SELECT id, int_rate, dti, issue_d, grade, loaded_at,
+         list_filter([
+           CASE WHEN id IS NULL THEN 'missing_id' END,
+           CASE WHEN coalesce(trim(int_rate, ' '), '') <> '' AND int_rate_clean IS NULL THEN 'bad_int_rate' END,
+           CASE WHEN coalesce(trim(dti, ' '), '') <> '' AND dti_clean IS NULL THEN 'bad_dti' END,
+           CASE WHEN coalesce(trim(issue_d, ' '), '') <> '' AND issue_month IS NULL THEN 'bad_issue_d' END,
+           CASE WHEN grade IS NULL OR grade NOT IN {sq.GRADES} THEN 'bad_grade' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM p
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+BOOK_LOAD_BATCHES_SQL = f"""
+WITH p AS ({sq.parsed('loan_book', '')})
+, m AS (SELECT date_trunc('month', {sq.utc('loaded_at')})::DATE AS lm, issue_month FROM p)
+SELECT strftime(lm, '%Y-%m') AS load_month, count(*) AS rows_loaded,
+       count(CASE WHEN issue_month IS NOT NULL
+                   AND {sq.month_index('lm')} - {sq.month_index('issue_month')} >= 3 THEN 1 END) AS late_rows,
+       count(CASE WHEN issue_month IS NULL THEN 1 END) AS unparsed_rows
+FROM m GROUP BY lm"""
+
+BORROWER_EXPOSURE_SQL = f"""
+SELECT member_id, count(*) AS loan_records, count(DISTINCT id) AS distinct_loans,
+       CAST(sum(funded_amnt) AS DECIMAL(38,2)) AS total_funded_amnt,
+       sum({sq.CO})::BIGINT AS charged_off_records, sum({sq.CO}) > 0 AS any_charge_off
+FROM loan_book WHERE id IS NOT NULL AND member_id IS NOT NULL
+GROUP BY member_id HAVING count(*) >= 2"""
+
+REPEAT_BORROWER_RISK_SQL = f"""
+WITH m AS (SELECT member_id, count(*) AS n, sum({sq.CO}) AS k, count(DISTINCT id) AS ids
+           FROM loan_book WHERE id IS NOT NULL AND member_id IS NOT NULL GROUP BY member_id)
+, t AS (SELECT CASE WHEN ids >= 2 THEN 'repeat' ELSE 'single' END AS borrower_type, count(*) AS borrowers,
+               sum(n) AS n, sum(k) AS k FROM m GROUP BY 1)
+SELECT borrower_type, borrowers, n::BIGINT AS loans, k::BIGINT AS charged_off_count,
+       {sq.pct('k', 'n')} AS charge_off_rate_pct
+FROM t"""

@@ -40,6 +40,16 @@ def rate_order(k: str, n: str) -> str:
 CO = "CASE WHEN loan_status IN ('Charged Off', 'Default') THEN 1 ELSE 0 END"
 
 
+def year_of(col: str = "issue_d") -> str:
+    return f"(CASE WHEN regexp_full_match(right({col}, 4), '[0-9]{{4}}') THEN CAST(right({col}, 4) AS INTEGER) END)"
+
+
+def month_of(col: str = "issue_d") -> str:
+    return f"""(CASE WHEN regexp_full_match({col}, '{MONTH_RE}')
+      THEN make_date(CAST(right({col}, 4) AS INTEGER),
+                     CAST((instr('{MONTHS}', lower(substr({col}, 1, 3))) + 2) // 3 AS INTEGER), 1) END)"""
+
+
 def parsed(source: str = "loan_book", where: str = "id IS NOT NULL") -> str:
     """SELECT of every raw column plus the four parsed ones."""
     return f"""
