@@ -249,3 +249,34 @@ class LoanBookUpsert:
         current, seen = self.state.current("current"), self.state.current("seen")
         versions = seen.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
         return current.join(versions, "id").select(*UPSERT_OUTPUT, "versions")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_REPORT_SQL = (
+    ("grade_benchmark", reports.GRADE_BENCHMARK_SQL),
+    ("vintage_cohorts", reports.VINTAGE_COHORTS_SQL),
+    ("risk_tier_pricing", reports.RISK_TIER_PRICING_SQL),
+    ("state_concentration", reports.STATE_CONCENTRATION_SQL),
+    ("npa_recovery", reports.NPA_RECOVERY_SQL),
+    ("monthly_trend", reports.MONTHLY_TREND_SQL),
+)
+
+# Rows per report of one full run: the same for the report tables and the CSV export.
+REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in _REPORT_SQL
+)
+
+_UPSERT_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("loaded_at", "total_pymnt", "loan_status", "loan_amnt", "funded_amnt", "grade", "int_rate",
+              "issue_d", "addr_state", "dti", "fico_range_low", "recoveries")
+)
+
+LOAN_BOOK_UPSERT_SQL = f"""
+WITH r AS (SELECT * FROM loan_book WHERE id IS NOT NULL)
+, k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_UPSERT_ORDER}) AS rn FROM r)
+, v AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM r) GROUP BY id)
+SELECT k.id, loan_amnt, funded_amnt, grade, loan_status, int_rate, issue_d, addr_state, dti, fico_range_low,
+       total_pymnt, recoveries, loaded_at, v.versions
+FROM k JOIN v ON v.id = k.id WHERE rn = 1"""
