@@ -1,11 +1,13 @@
 """Streaming jobs over the servicing feed.
 
-Redeliveries are exact copies that arrive within ``REDELIVERY_ROWS`` feed rows of their
-first copy.  Deduplication is therefore exact with bounded work: a micro-batch is
-deduplicated within itself and then checked only against the most recent committed
-batches that together hold at least that many rows.  The deduplicated events of every
-batch are kept (one folder per batch), so the downstream state of a replayed batch is
-rebuilt from exactly the events first written for it.
+Redelivered events are exact copies with the same ``event_id``.  The streams drop them
+with Structured Streaming's own stateful deduplication: the set of seen event ids is
+kept in the state store and checkpointed with every micro-batch, so a copy is dropped
+however late it comes, and a replayed batch sees the same state and produces the same
+events.  Callers that accept a bound on how late a copy may arrive can pass a
+watermark delay on ``received_at`` instead (``dropDuplicatesWithinWatermark``), which
+lets the state store forget old ids.  For very large id sets, configure the RocksDB
+state store provider on the cluster.
 """
 
 from __future__ import annotations
@@ -18,40 +20,23 @@ from creditlens.operators import events as ev
 from creditlens.plans.feed import HOUR_MICROS
 from creditlens.streaming.state import BatchFolders, BatchState, run_until_caught_up, schema_ddl, table_stream
 
-REDELIVERY_ROWS = 2000
 
-
-class FeedDedup:
-    """Exactly-once, bounded-lookback deduplication of streamed feed events."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, lookback_rows: int = REDELIVERY_ROWS):
-        self.sink = BatchFolders(spark, root, schema)
-        self.lookback_rows = lookback_rows
-
-    def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Events of this batch seen for the first time (written once per batch id)."""
-        fresh = ev.dedup_events(batch)
-        for prior in self.sink.recent(batch_id, self.lookback_rows):
-            fresh = fresh.join(self.sink.batch(prior).select("event_id"), "event_id", "left_anti")
-        self.sink.append(batch_id, fresh)
-        return self.sink.batch(batch_id)
-
-    def table(self) -> DataFrame:
-        return self.sink.table()
-
-
-def _feed_stream(spark: SparkSession, source: str, files_per_batch: int):
+def deduplicated_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+                        watermark: str | None = None) -> DataFrame:
+    """The feed as a stream of first-seen events (one row per event_id)."""
     stream = table_stream(spark, source, files_per_batch)
-    return stream, schema_ddl(spark.read.parquet(source))
+    if watermark:
+        return stream.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
+    return stream.dropDuplicates(["event_id"])
 
 
 def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1,
-                      lookback_rows: int = REDELIVERY_ROWS) -> DataFrame:
+                      watermark: str | None = None) -> DataFrame:
     """Stream the feed into an event table holding each event_id exactly once."""
-    stream, schema = _feed_stream(spark, source, files_per_batch)
-    dedup = FeedDedup(spark, root, schema, lookback_rows)
-    run_until_caught_up(stream, lambda b, i: dedup.new_events(b, i), checkpoint)
-    return dedup.table()
+    sink = BatchFolders(spark, root, schema_ddl(spark.read.parquet(source)))
+    stream = deduplicated_stream(spark, source, files_per_batch, watermark)
+    run_until_caught_up(stream, lambda batch, batch_id: sink.append(batch_id, batch), checkpoint)
+    return sink.table()
 
 
 def _latest(events: DataFrame) -> DataFrame:
@@ -66,7 +51,7 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
     late event older than the current one never replaces it, and a redelivered event
     changes nothing.
     """
-    stream, _ = _feed_stream(spark, source, files_per_batch)
+    stream = table_stream(spark, source, files_per_batch)
     state = BatchState(spark, f"{root}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -90,14 +75,13 @@ def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpo
     """Streaming count of charge-off events and loans per UTC event day.
 
     Late events (up to any delay) still count in their own day.  State: distinct
-    (day, loan) pairs of charge-offs and per-day event counts.
+    (day, loan) pairs of charge-offs and per-day event counts, both additive once
+    events are deduplicated.
     """
-    stream, schema = _feed_stream(spark, source, files_per_batch)
-    dedup = FeedDedup(spark, f"{root}/events", schema)
+    stream = deduplicated_stream(spark, source, files_per_batch)
     state = BatchState(spark, f"{root}/state")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = dedup.new_events(batch, batch_id)
+    def handle(events: DataFrame, batch_id: int) -> None:
         if state.has(batch_id):
             return
         co = ev.usable_events(events).where(rules.is_charge_off("loan_status"))
@@ -125,16 +109,14 @@ def stream_late_arrivals(spark: SparkSession, source: str, root: str, checkpoint
     """Streaming monitor of feed lateness per UTC receive day.
 
     Per day: distinct events received, those over ``max_delay_hours`` late, and the
-    largest delay.  Per-day totals are additive after exact deduplication, so the state
-    is one row per day.
+    largest delay.  Per-day totals are additive after deduplication, so the job's own
+    state is one row per day.
     """
-    stream, schema = _feed_stream(spark, source, files_per_batch)
-    dedup = FeedDedup(spark, f"{root}/events", schema)
+    stream = deduplicated_stream(spark, source, files_per_batch)
     state = BatchState(spark, f"{root}/state")
     limit = int(max_delay_hours * HOUR_MICROS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = dedup.new_events(batch, batch_id)
+    def handle(events: DataFrame, batch_id: int) -> None:
         if state.has(batch_id):
             return
         delay = ev.micros_between("event_time", "received_at")

@@ -77,18 +77,6 @@ class BatchFolders:
     def batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
 
-    def recent(self, before: int, min_rows: int) -> list[int]:
-        """Committed batch ids before ``before``, newest first, covering ``min_rows`` rows."""
-        out, total = [], 0
-        for entry in sorted(self.log.committed(), key=lambda e: -e["id"]):
-            if entry["id"] >= before:
-                continue
-            if total >= min_rows:
-                break
-            out.append(entry["id"])
-            total += int(entry["rows"])
-        return out
-
     def table(self) -> DataFrame:
         ids = [e["id"] for e in self.log.committed()]
         if not ids:
