@@ -5,8 +5,12 @@
 * "Latest event per loan" is a ``max`` over a struct led by (event_time, event_id): an
   ordinary aggregate with partial aggregation, so a loan with a huge history costs one
   subtotal per task instead of one task holding all its events.
-* Consecutive-event logic (intervals, transitions) needs each loan's events in order and
-  uses a window partitioned by loan.
+* Consecutive-event logic (intervals, transitions) needs each loan's events in order.
+  Ordinary loans use a window partitioned by loan.  A loan with at least ``hot_rows``
+  events would put its whole history in one sorting task, so such loans are split into
+  contiguous ranges of their ordered events (a range repartition on loan and event
+  order), windowed per range, and the neighbour across each range edge is looked up
+  from a small table of range edges.
 """
 
 from __future__ import annotations
@@ -42,13 +46,72 @@ def loan_window() -> Window:
     return Window.partitionBy("loan_id").orderBy(*event_order())
 
 
-def with_next_time(events: DataFrame) -> DataFrame:
+# A loan with this many events or more takes the range-split path.  Hot loans number at
+# most (events / HOT_ROWS), which bounds the broadcast list of them.
+HOT_ROWS = 1_000_000
+
+
+def hot_loans(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Loan ids holding at least ``hot_rows`` events (a partial-aggregated count)."""
+    counts = events.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= hot_rows).select("loan_id")
+
+
+def neighbour(
+    events: DataFrame,
+    column: str,
+    step: int,
+    alias: str,
+    hot_rows: int = HOT_ROWS,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``alias``: ``column`` of the loan's next (``step`` = 1) or previous (``step`` = -1)
+    event in (event_time, event_id) order; null where there is none.
+
+    ``counted`` is the frame whose rows are counted to find hot loans (default: ``events``).
+    Passing the raw feed avoids a second deduplication: counting copies can only add loans
+    to the range-split path, which is exact for every loan.
+    """
+    if step not in (1, -1):
+        raise ValueError("step must be 1 or -1")
+    shift = F.lead if step == 1 else F.lag
+    hot = F.broadcast(hot_loans(events if counted is None else counted, hot_rows))
+    cold = events.join(hot, "loan_id", "left_anti")
+    cold = cold.withColumn(alias, shift(column, 1).over(loan_window()))
+    heavy = _range_split_neighbour(events.join(hot, "loan_id", "left_semi"), column, step, alias)
+    return cold.unionByName(heavy)
+
+
+def _range_split_neighbour(events: DataFrame, column: str, step: int, alias: str) -> DataFrame:
+    shift = F.lead if step == 1 else F.lag
+    order = ["event_time", "event_id"]
+    # Range partitions hold contiguous runs of (loan_id, event_time, event_id), so a hot
+    # loan spans several consecutive partitions; the partition id numbers its ranges.
+    ranged = events.repartitionByRange("loan_id", *order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("loan_id", "_range").orderBy(*order)
+    ranged = ranged.withColumn(alias, shift(column, 1).over(within)).withColumn(
+        "_edge", shift(F.lit(True), 1).over(within).isNull()
+    )
+    # The neighbour of a range's edge row is the first (next) or last (previous) row of the
+    # adjacent range of the same loan.  Edge rows number at most hot loans + ranges.
+    packed = F.struct(*[F.col(c) for c in order], F.col(column).alias("_v"))
+    end = F.min(packed) if step == 1 else F.max(packed)
+    edges = ranged.groupBy("loan_id", "_range").agg(end.alias("_end"))
+    adjacent = Window.partitionBy("loan_id").orderBy("_range")
+    edges = edges.select("loan_id", "_range", shift(F.col("_end._v"), 1).over(adjacent).alias("_across"))
+    joined = ranged.join(F.broadcast(edges), ["loan_id", "_range"], "left")
+    filled = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col(alias))
+    return joined.withColumn(alias, filled).drop("_range", "_edge", "_across")
+
+
+def with_next_time(events: DataFrame, hot_rows: int = HOT_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """Add ``next_time``: the event_time of the loan's next later event (null for the latest)."""
-    return events.withColumn("next_time", F.lead("event_time", 1).over(loan_window()))
+    return neighbour(events, "event_time", 1, "next_time", hot_rows, counted)
 
 
-def with_previous_status(events: DataFrame) -> DataFrame:
-    return events.withColumn("prev_status", F.lag("loan_status", 1).over(loan_window()))
+def with_previous_status(events: DataFrame, hot_rows: int = HOT_ROWS, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``prev_status``: the status of the loan's previous event (null for the first)."""
+    return neighbour(events, "loan_status", -1, "prev_status", hot_rows, counted)
 
 
 def charge_off_events(feed: DataFrame) -> DataFrame:

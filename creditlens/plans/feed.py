@@ -92,9 +92,9 @@ def status_as_of(feed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return ev.latest_per_loan(known)
 
 
-def status_history_scd(feed: DataFrame) -> DataFrame:
+def status_history_scd(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
     """Validity intervals of every usable event, marking each loan's current status."""
-    events = ev.with_next_time(ev.usable_events(feed))
+    events = ev.with_next_time(ev.usable_events(feed), hot_rows, feed)
     return events.select(
         "event_id",
         "loan_id",
@@ -105,25 +105,27 @@ def status_history_scd(feed: DataFrame) -> DataFrame:
     )
 
 
-def transitions(feed: DataFrame) -> DataFrame:
+def transitions(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
     """Status transitions between consecutive usable events of each loan."""
-    events = ev.with_previous_status(ev.usable_events(feed))
+    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed)
     moves = events.where(F.col("prev_status").isNotNull())
     return moves.groupBy(F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
 
-def roll_rate_matrix(feed: DataFrame) -> DataFrame:
+def roll_rate_matrix(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
     """Transition counts and roll rates (share of all moves out of a status)."""
-    t = transitions(feed)
+    t = transitions(feed, hot_rows)
     t = t.withColumn("_out", F.sum("transitions").over(Window.partitionBy("from_status")))
     return t.select(
         "from_status", "to_status", "transitions", exact.pct("transitions", "_out").alias("roll_rate_pct")
     ).orderBy("from_status", "to_status")
 
 
-def monthly_status_snapshot(feed: DataFrame, first_month: str = "2016-01", last_month: str = "2019-03") -> DataFrame:
+def monthly_status_snapshot(
+    feed: DataFrame, first_month: str = "2016-01", last_month: str = "2019-03", hot_rows: int = ev.HOT_ROWS
+) -> DataFrame:
     """Month-end count of loans per status, rebuilt from the feed.
 
     A loan's event is its status at the end of every month from the event's month up to
@@ -133,7 +135,7 @@ def monthly_status_snapshot(feed: DataFrame, first_month: str = "2016-01", last_
     y0, m0 = map(int, first_month.split("-"))
     y1, m1 = map(int, last_month.split("-"))
     lo, hi = y0 * 12 + m0 - 1, y1 * 12 + m1 - 1
-    events = ev.with_next_time(ev.usable_events(feed))
+    events = ev.with_next_time(ev.usable_events(feed), hot_rows, feed)
     start = parsing.month_index(parsing.utc_month_start("event_time"))
     stop = F.coalesce(parsing.month_index(parsing.utc_month_start("next_time")) - 1, F.lit(hi))
     spans = events.select(
