@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.sources import store
 from creditlens.sources.tables import RAW_LOAN_TYPES, REQUIRED_LOAN_COLUMNS
 
 BLOCK_LINES = 1 << 16
@@ -114,8 +115,11 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
 
     Every record but the header gives one row, footer lines included (they fill only
     the first column); nothing is deduplicated.  ``file_name`` is kept.
+
+    The assembled records feed three actions (header width, header check, the rows), so
+    they are checkpointed once rather than assembled three times.
     """
-    records = assemble_records(lines)
+    records = store.checkpointed(assemble_records(lines))
     width = _width(records)
     parsed = records.withColumn("_f", _fields(F.col("text"), width))
     headers = parsed.where(F.col("record_no") == 0).select(

@@ -80,9 +80,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf = spark.sparkContext.getConf()
     configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -92,6 +94,16 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Used where one intermediate feeds several actions: each action reads the written
+    copy instead of recomputing its shuffles, and a lost executor costs a re-read.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable output folder of ``job`` for the given input locations."""
     tag = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
