@@ -20,6 +20,7 @@ from creditlens.operators import segments as seg
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import reports
 from creditlens.sources import store
+from creditlens.sources.buckets import BucketedTable
 from creditlens.sources.versioned import VersionedTable
 
 # The six risk reports with their default settings, in report order.
@@ -223,30 +224,49 @@ class LoanBookUpsert:
     idempotent: the result does not depend on batch order or size, and a repeated batch
     changes nothing.  Distinct record fingerprints are kept beside the table to count
     versions per id.
+
+    Both parts are hash-bucketed by id; a merge reads and rewrites only the buckets its
+    batch's ids land in.  Fingerprints are written range-partitioned on (bucket, id,
+    fingerprint), so an id with very many versions is still written by several tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.state = VersionedTable(spark, root)
+        self.state = BucketedTable(spark, root, buckets)
 
     def merge(self, batch: DataFrame, name: str | None = None) -> None:
         if name is not None and name in self.state.batches:
             return
         rows = batch.where(F.col("id").isNotNull())
         seen = rows.select("id", _fingerprint(batch).alias("fp"))
+        keys = {"current": ["id"], "seen": ["id"]}
+        touched = self.state.touched(rows.select("id"), keys)
+        if not touched["current"]:
+            self.state.commit({}, batches=[name] if name else [])
+            return
         order = ["loaded_at", "total_pymnt", "loan_status"]
         rest = [c for c in UPSERT_OUTPUT if c not in order]
         cand = rows.select(*UPSERT_OUTPUT)
-        current, old_seen = self.state.current("current"), self.state.current("seen")
+        current = self.state.read("current", touched["current"])
+        old_seen = self.state.read("seen", touched["seen"])
         if current is not None:
             cand = cand.unionByName(current)
+        if old_seen is not None:
             seen = seen.unionByName(old_seen)
         best = cand.groupBy("id").agg(F.max(F.struct(*order, *[c for c in rest if c != "id"])).alias("r"))
         best = best.select("id", *[F.col(f"r.{c}").alias(c) for c in UPSERT_OUTPUT if c != "id"])
-        self.state.commit({"current": best, "seen": seen.distinct()}, batches=[name] if name else [])
+        self.state.commit(
+            {
+                "current": (best, keys["current"], touched["current"]),
+                "seen": (seen.distinct(), keys["seen"], touched["seen"], ["id", "fp"]),
+            },
+            batches=[name] if name else [],
+        )
 
     def table(self) -> DataFrame:
-        current, seen = self.state.current("current"), self.state.current("seen")
+        current, seen = self.state.read("current"), self.state.read("seen")
+        if current is None:
+            raise ValueError("no loan with an id has been merged yet")
         versions = seen.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
         return current.join(versions, "id").select(*UPSERT_OUTPUT, "versions")
 

@@ -1,0 +1,105 @@
+"""Keyed tables stored as hash buckets, so a merge rewrites only what a batch touches.
+
+Each part of the table is split into ``n`` buckets by a hash of its key columns.  A
+manifest in the table's ``_CURRENT`` file maps every bucket to the folder of the version
+that last rewrote it.  A merge reads only the buckets its batch touches, writes their
+new content as the next version and commits by replacing ``_CURRENT`` (write, then
+rename); untouched buckets keep pointing at older folders.  A small batch therefore
+costs in proportion to the buckets it lands in, not to the whole table, and a stop
+before the rename leaves the committed table as it was.
+
+The bucket count is fixed when the table is created; by default it is the session's
+``spark.sql.shuffle.partitions``, the partition count the cluster is sized for.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditlens.sources import store
+
+BUCKET_COLUMN = "cl_bucket"
+
+
+def bucket_of(keys, n: int) -> Column:
+    """Bucket number of a row: a 64-bit hash of ``keys`` modulo ``n``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._requested = buckets
+
+    def _pointer(self) -> dict:
+        text = store.read_text(self.spark, f"{self.root}/_CURRENT")
+        if text:
+            return json.loads(text)
+        n = self._requested or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {"version": 0, "batches": [], "n": n, "parts": {}}
+
+    @property
+    def buckets(self) -> int:
+        return int(self._pointer()["n"])
+
+    @property
+    def batches(self) -> list:
+        """The batches the committed version contains, in commit order."""
+        return list(self._pointer()["batches"])
+
+    def manifest(self, part: str) -> dict[str, str]:
+        """Bucket number (as text) to the folder holding that bucket's rows."""
+        return dict(self._pointer()["parts"].get(part, {}))
+
+    def read(self, part: str, only=None) -> DataFrame | None:
+        """The committed rows of ``part`` (of the buckets in ``only``, if given); None if empty."""
+        manifest = self.manifest(part)
+        wanted = manifest.keys() if only is None else [str(b) for b in only]
+        paths = [manifest[b] for b in wanted if b in manifest]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def touched(self, df: DataFrame, keys_by_part: dict[str, list[str]]) -> dict[str, list[int]]:
+        """Buckets holding rows of ``df`` under each part's keys (one job; at most ``n`` per part)."""
+        n = self.buckets
+        sets = [F.collect_set(bucket_of(keys, n)).alias(part) for part, keys in keys_by_part.items()]
+        row = df.agg(*sets).first()
+        return {part: sorted(row[part]) for part in keys_by_part}
+
+    def commit(self, parts: dict[str, tuple], batches=()) -> int:
+        """Write each part's rows of its touched buckets as the next version and commit.
+
+        ``parts`` maps a part name to (rows, key columns, touched buckets) or (rows, key
+        columns, touched buckets, spread columns); ``rows`` must hold the complete new
+        content of exactly those buckets.  A bucket is normally written by one task (one
+        file).  Where one key may hold very many rows, the spread columns range-partition
+        the write on (bucket, spread columns), so a heavy bucket is split over several
+        tasks while light ones still get about one file.
+        """
+        pointer = self._pointer()
+        n = int(pointer["n"])
+        nxt = int(pointer["version"]) + 1
+        manifests = {name: dict(m) for name, m in pointer["parts"].items()}
+        for name, (df, keys, touched, *spread) in parts.items():
+            path = f"{self.root}/v{nxt:06d}/{name}"
+            tagged = df.withColumn(BUCKET_COLUMN, bucket_of(keys, n))
+            if spread and spread[0]:
+                tagged = tagged.repartitionByRange(BUCKET_COLUMN, *spread[0])
+            else:
+                tagged = tagged.repartition(BUCKET_COLUMN)
+            tagged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+            written = {
+                entry.split("=", 1)[1]: f"{path}/{entry}"
+                for entry in store.list_names(self.spark, path)
+                if entry.startswith(f"{BUCKET_COLUMN}=")
+            }
+            manifest = manifests.setdefault(name, {})
+            for b in touched:
+                manifest.pop(str(b), None)
+            manifest.update(written)
+        pointer = {"version": nxt, "batches": list(pointer["batches"]) + list(batches), "n": n, "parts": manifests}
+        store.write_text(self.spark, f"{self.root}/_CURRENT", json.dumps(pointer))
+        return nxt

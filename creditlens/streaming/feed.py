@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import exact, parsing, rules
 from creditlens.operators import events as ev
 from creditlens.plans.feed import HOUR_MICROS
+from creditlens.sources.buckets import BucketedTable
 from creditlens.streaming.state import BatchFolders, BatchState, run_until_caught_up, schema_ddl, table_stream
 
 
@@ -49,22 +50,29 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
 
     The merge keeps, per loan, the event with the greatest (event_time, event_id), so a
     late event older than the current one never replaces it, and a redelivered event
-    changes nothing.
+    changes nothing.  The table is hash-bucketed by loan id: a micro-batch reads and
+    rewrites only the buckets of the loans it mentions.
     """
     stream = table_stream(spark, source, files_per_batch)
-    state = BatchState(spark, f"{root}/state")
+    state = BucketedTable(spark, f"{root}/state")
+    keys = ["loan_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
+        if batch_id in state.batches:
+            return
+        usable = batch.where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull())
+        touched = state.touched(usable, {"status": keys})["status"]
+        if not touched:
+            state.commit({}, batches=[batch_id])
             return
-        latest = _latest(ev.dedup_events(batch))
-        current = state.part("status")
+        latest = _latest(ev.dedup_events(usable))
+        current = state.read("status", touched)
         if current is not None:
             latest = ev.latest_per_loan(latest.unionByName(current))
-        state.commit(batch_id, {"status": latest})
+        state.commit({"status": (latest, keys, touched)}, batches=[batch_id])
 
     run_until_caught_up(stream, handle, checkpoint)
-    table = state.part("status")
+    table = state.read("status")
     if table is None:
         return _latest(spark.read.parquet(source).limit(0))
     return table

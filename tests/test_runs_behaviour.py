@@ -91,3 +91,22 @@ def test_upsert_independent_of_batch_order_and_idempotent(spark, data_dir, scrat
     three.merge(a)
     assert _rows(one.table()) == _rows(two.table()) == _rows(three.table())
     assert one.table().count() == raw.where(F.col("id").isNotNull()).select("id").distinct().count()
+
+
+def test_upsert_rewrites_only_the_buckets_a_batch_touches(spark, data_dir, scratch_dir):
+    raw = _book(spark, data_dir, "odd")
+    table = runs.LoanBookUpsert(spark, os.path.join(scratch_dir, "ub"), buckets=16)
+    table.merge(raw, name="all")
+    before = {p: table.state.manifest(p) for p in ("current", "seen")}
+    one_id = raw.where(F.col("id").isNotNull()).select("id").orderBy("id").first()["id"]
+    later = F.col("loaded_at") + F.expr("INTERVAL 1 DAY")
+    small = raw.where(F.col("id") == one_id).limit(1).withColumn("loaded_at", later)
+    table.merge(small, name="one")
+    for part in ("current", "seen"):
+        after = table.state.manifest(part)
+        assert after.keys() == before[part].keys()
+        changed = [b for b in after if after[b] != before[part][b]]
+        assert len(changed) == 1
+    whole = runs.LoanBookUpsert(spark, os.path.join(scratch_dir, "uw"))
+    whole.merge(raw.unionByName(small))
+    assert _rows(table.table()) == _rows(whole.table())
