@@ -27,6 +27,10 @@ KNOWN_STATUSES = (
     "Charged Off",
     "Fully Paid",
 )
+# Delinquent statuses: a payment is missed but the loan is not charged off; a move from
+# one of these back to 'Current' is a cure.
+DELINQUENT_STATUSES = ("In Grace Period", "Late (16-30 days)", "Late (31-120 days)")
+CURED_STATUS = "Current"
 # Borrower risk tiers: (credit score floor, DTI ceiling) for Low Risk,
 # (credit score floor, DTI ceiling) below/above which a loan is High Risk.
 LOW_RISK_FICO, LOW_RISK_DTI = 720, 15
@@ -42,6 +46,11 @@ def is_charge_off(status="loan_status") -> Column:
     return F.coalesce(_col(status).isin(*CHARGE_OFF_STATUSES), F.lit(False))
 
 
+def is_delinquent(status="loan_status") -> Column:
+    """True for exactly one of the delinquent statuses; false otherwise, null included."""
+    return F.coalesce(_col(status).isin(*DELINQUENT_STATUSES), F.lit(False))
+
+
 def charge_off_flag(status="loan_status") -> Column:
     """1 for a charge-off, else 0 (null status gives 0), as ``int``."""
     return F.when(is_charge_off(status), 1).otherwise(0)

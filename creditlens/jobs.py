@@ -113,6 +113,11 @@ def payment_progress_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame
     return _seg.payment_progress_by_vintage(_loans(spark, base_dir))
 
 
+def vintage_loss_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss given default per issue year: recoveries and unrecovered principal of charge-offs."""
+    return _seg.vintage_loss_severity(_loans(spark, base_dir))
+
+
 def fico_band_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-off rate per 20-point credit-score band with cumulative rate."""
     return _seg.fico_band_curve(_loans(spark, base_dir))
@@ -153,6 +158,11 @@ def risk_tier_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return _seg.risk_tier_by_state(_loans(spark, base_dir))
 
 
+def state_risk_tier_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High Risk share per state and issue year, with its change from the year before."""
+    return _seg.state_risk_tier_drift(_loans(spark, base_dir))
+
+
 def risk_tier_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk-tier mix and charge-off rate per issue year."""
     return _seg.risk_tier_by_vintage(_loans(spark, base_dir))
@@ -329,6 +339,11 @@ def time_to_chargeoff(spark: SparkSession, base_dir: str) -> DataFrame:
     return _feed.time_to_chargeoff(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
 
 
+def status_cure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of ever-delinquent loans that returned to Current, per grade."""
+    return _feed.status_cure_rate(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
 def vintage_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative charge-off rate per issue year by months on book."""
     return _feed.vintage_seasoning_curve(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))

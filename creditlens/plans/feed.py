@@ -266,6 +266,39 @@ def loans_with_issue_month(book: DataFrame, with_grade: bool = False) -> DataFra
     return rows.groupBy(F.col("id").alias("loan_id")).agg(*aggs)
 
 
+def loan_grades(book: DataFrame) -> DataFrame:
+    """One row per distinct loan id with the grade of its earliest-loaded row (on a
+    loaded_at tie a non-null grade first, then the smallest text)."""
+    first = F.min(F.struct("loaded_at", F.col("grade").isNull().alias("_g_null"), "grade"))
+    return book.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("loan_id")).agg(
+        first.getField("grade").alias("grade")
+    )
+
+
+def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+    """Per grade: loans in the feed, loans that were ever delinquent, and the share of those
+    that cured (moved from a delinquent status straight back to 'Current' at least once).
+
+    Consecutive events come from the skew-safe previous-status operator; each loan folds to
+    two flags by a partial aggregate before the join with its grade.
+    """
+    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed)
+    cured = rules.is_delinquent("prev_status") & (F.col("loan_status") == rules.CURED_STATUS)
+    flags = events.groupBy("loan_id").agg(
+        F.max(rules.is_delinquent("loan_status").cast("int")).alias("late"),
+        F.max(cured.cast("int")).alias("cured"),
+    )
+    j = flags.join(loan_grades(book), "loan_id").where(F.col("grade").isin(*grades))
+    g = j.groupBy("grade").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("late").alias("delinquent_loans"),
+        F.sum("cured").alias("cured_loans"),
+    )
+    return g.select(
+        "grade", "loans", "delinquent_loans", "cured_loans", exact.pct("cured_loans", "delinquent_loans").alias("cure_rate_pct")
+    ).orderBy("grade")
+
+
 def first_charge_off_month(feed: DataFrame) -> DataFrame:
     co = ev.charge_off_events(feed)
     return co.groupBy("loan_id").agg(parsing.utc_month_start(F.min("event_time")).alias("co_month"))
@@ -491,6 +524,20 @@ SELECT grade, count(*) AS charged_off_loans, {sq.rounded('sum(mob)', 'count(*)')
        CAST(max(mob) AS INTEGER) AS max_months
 FROM r GROUP BY grade"""
 
+_DELINQUENT = "('In Grace Period', 'Late (16-30 days)', 'Late (31-120 days)')"
+
+STATUS_CURE_RATE_SQL = f"""{_USABLE}
+, w AS (SELECT *, lag(loan_status) OVER (PARTITION BY loan_id {_ORDERED}) AS prev FROM u)
+, f AS (SELECT loan_id, max(CASE WHEN loan_status IN {_DELINQUENT} THEN 1 ELSE 0 END) AS late,
+               max(CASE WHEN prev IN {_DELINQUENT} AND loan_status = 'Current' THEN 1 ELSE 0 END) AS cured
+        FROM w GROUP BY loan_id)
+, gr AS (SELECT id AS loan_id, arg_min_null(grade, (loaded_at, grade IS NULL, grade)) AS grade
+         FROM loan_book WHERE id IS NOT NULL GROUP BY id)
+, j AS (SELECT gr.grade, f.late, f.cured FROM f JOIN gr ON gr.loan_id = f.loan_id WHERE gr.grade IN {sq.GRADES})
+SELECT grade, count(*) AS loans, sum(late) AS delinquent_loans, sum(cured) AS cured_loans,
+       {sq.pct('sum(cured)', 'sum(late)')} AS cure_rate_pct
+FROM j GROUP BY grade"""
+
 VINTAGE_SEASONING_CURVE_SQL = f"""{_USABLE}{_LOANS}
 , j AS (SELECT year(l.issue_month) AS vintage_year,
                CASE WHEN c.co_month IS NOT NULL

@@ -132,6 +132,37 @@ def payment_progress_by_vintage(loans: DataFrame) -> DataFrame:
     ).orderBy("vintage_year")
 
 
+def vintage_loss_severity(loans: DataFrame) -> DataFrame:
+    """Loss given default per issue year.
+
+    Over charged-off loans of each vintage: their funding, recoveries, unrecovered
+    principal (funding not paid back, never below zero) and, as shares of funding, the
+    loss severity and the recovery rate.  Shares use only loans carrying both amounts.
+    """
+    co = loans.where(rules.is_charge_off() & F.col("vintage_year").isNotNull())
+    loss = F.greatest(F.col("funded_amnt") - F.col("total_pymnt"), F.lit(0))
+    paid = F.col("funded_amnt").isNotNull() & F.col("total_pymnt").isNotNull()
+    recovered = F.col("funded_amnt").isNotNull() & F.col("recoveries").isNotNull()
+    g = co.groupBy("vintage_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("funded_amnt").alias("f"),
+        F.sum("recoveries").alias("r"),
+        F.sum(F.when(paid, loss)).alias("l"),
+        F.sum(F.when(paid, F.col("funded_amnt"))).alias("fl"),
+        F.sum(F.when(recovered, F.col("recoveries"))).alias("rr"),
+        F.sum(F.when(recovered, F.col("funded_amnt"))).alias("fr"),
+    )
+    return g.select(
+        "vintage_year",
+        F.col("n").alias("charged_off_loans"),
+        exact.round_amount("f", 2).alias("total_funded_amnt"),
+        exact.round_amount("r", 8).alias("total_recoveries"),
+        exact.round_amount("l", 8).alias("unrecovered_principal"),
+        exact.pct("l", "fl", 8, 2).alias("loss_severity_pct"),
+        exact.pct("rr", "fr", 8, 2).alias("recovery_rate_pct"),
+    ).orderBy("vintage_year")
+
+
 # ---------------------------------------------------------------- band curves
 
 
@@ -240,6 +271,42 @@ def _tier_mix(loans: DataFrame, key: str) -> DataFrame:
     ).orderBy(key, "risk_tier")
 
 
+def state_risk_tier_drift(loans: DataFrame) -> DataFrame:
+    """High Risk share of each state's loans per issue year and its change from the state's
+    previous issue year (percentage points, exact), to spot regional underwriting drift.
+
+    The window runs over the (state, year) aggregates only.
+    """
+    pop = loans.withColumn("risk_tier", rules.risk_tier()).where(
+        F.col("risk_tier").isNotNull() & F.col("addr_state").isNotNull() & F.col("vintage_year").isNotNull()
+    )
+    g = pop.groupBy("addr_state", "vintage_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("risk_tier") == "High Risk", 1).otherwise(0)).alias("h"),
+    )
+    w = Window.partitionBy("addr_state").orderBy("vintage_year")
+    g = g.select(
+        "*",
+        F.lag("n").over(w).alias("pn"),
+        F.lag("h").over(w).alias("ph"),
+        F.lag("vintage_year").over(w).alias("previous_vintage_year"),
+    )
+    change = exact.rounded(
+        exact.as_int("h") * exact.as_int("pn") - exact.as_int("ph") * exact.as_int("n"),
+        exact.as_int("n") * exact.as_int("pn"),
+        factor=100,
+    )
+    return g.select(
+        "addr_state",
+        "vintage_year",
+        F.col("n").alias("tiered_loans"),
+        F.col("h").alias("high_risk_loans"),
+        exact.pct("h", "n").alias("high_risk_share_pct"),
+        "previous_vintage_year",
+        change.alias("high_risk_share_change_pp"),
+    ).orderBy("addr_state", "vintage_year")
+
+
 def risk_tier_by_state(loans: DataFrame) -> DataFrame:
     """Risk-tier mix and charge-off rate per state."""
     return _tier_mix(loans, "addr_state")
@@ -513,6 +580,37 @@ SELECT CASE gid WHEN 0 THEN 'cell' WHEN 1 THEN 'state' ELSE 'total' END AS level
 FROM g""")
 
 
+VINTAGE_LOSS_SEVERITY_SQL = sq.with_clean(f"""
+, co AS (SELECT *, greatest(funded_amnt - total_pymnt, 0) AS loss FROM clean
+         WHERE loan_status IN ('Charged Off', 'Default') AND vintage_year IS NOT NULL)
+, g AS (
+  SELECT vintage_year, count(*) AS n, sum(funded_amnt) AS f, sum(recoveries) AS r,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN loss END) AS l,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN funded_amnt END) AS fl,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND recoveries IS NOT NULL THEN recoveries END) AS rr,
+         sum(CASE WHEN funded_amnt IS NOT NULL AND recoveries IS NOT NULL THEN funded_amnt END) AS fr
+  FROM co GROUP BY vintage_year
+)
+SELECT vintage_year, n AS charged_off_loans, {sq.rounded('f', '1', 2)} AS total_funded_amnt,
+       {sq.rounded('r', '1', 8)} AS total_recoveries, {sq.rounded('l', '1', 8)} AS unrecovered_principal,
+       {sq.pct('l', 'fl', 8, 2)} AS loss_severity_pct, {sq.pct('rr', 'fr', 8, 2)} AS recovery_rate_pct
+FROM g""")
+
+STATE_RISK_TIER_DRIFT_SQL = sq.with_clean(f"""
+, t AS (SELECT *, {sq.tier()} AS risk_tier FROM clean)
+, g AS (SELECT addr_state, vintage_year, count(*) AS n,
+               sum(CASE WHEN risk_tier = 'High Risk' THEN 1 ELSE 0 END) AS h
+        FROM t WHERE risk_tier IS NOT NULL AND addr_state IS NOT NULL AND vintage_year IS NOT NULL
+        GROUP BY addr_state, vintage_year)
+, w AS (SELECT *, lag(n) OVER (PARTITION BY addr_state ORDER BY vintage_year) AS pn,
+               lag(h) OVER (PARTITION BY addr_state ORDER BY vintage_year) AS ph,
+               lag(vintage_year) OVER (PARTITION BY addr_state ORDER BY vintage_year) AS py
+        FROM g)
+SELECT addr_state, vintage_year, n AS tiered_loans, h AS high_risk_loans, {sq.pct('h', 'n')} AS high_risk_share_pct,
+       py AS previous_vintage_year, {sq.rounded('h * pn - ph * n', 'n * pn', 0, 0, 100)} AS high_risk_share_change_pp
+FROM w""")
+
+
 def _tier_mix_sql(key: str) -> str:
     return sq.with_clean(f"""
 , t AS (SELECT *, {sq.tier()} AS risk_tier FROM clean)

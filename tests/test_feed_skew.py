@@ -95,3 +95,10 @@ def test_hot_loan_spans_several_ranges(spark):
         ranged = feed.repartitionByRange("loan_id", "event_time", "event_id")
         spans = ranged.where(F.col("loan_id") == "H").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spans > 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_cure_rate_split_path_matches_reference_sql(spark, data_dir, sf):
+    base = f"{data_dir}/{sf}"
+    book, feed = tables.loan_book(spark, base), tables.status_feed(spark, base)
+    compare(f.status_cure_rate(book, feed, hot_rows=1), base, f.STATUS_CURE_RATE_SQL)

@@ -16,6 +16,8 @@ CASES = [
     (jobs.grade_rate_intervals, s.GRADE_RATE_INTERVALS_SQL),
     (jobs.exposure_by_status, s.EXPOSURE_BY_STATUS_SQL),
     (jobs.payment_progress_by_vintage, s.PAYMENT_PROGRESS_BY_VINTAGE_SQL),
+    (jobs.vintage_loss_severity, s.VINTAGE_LOSS_SEVERITY_SQL),
+    (jobs.state_risk_tier_drift, s.STATE_RISK_TIER_DRIFT_SQL),
     (jobs.fico_band_curve, s.FICO_BAND_CURVE_SQL),
     (jobs.dti_band_curve, s.DTI_BAND_CURVE_SQL),
     (jobs.int_rate_band_curve, s.INT_RATE_BAND_CURVE_SQL),
