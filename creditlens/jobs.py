@@ -344,6 +344,11 @@ def status_cure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return _feed.status_cure_rate(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
 
 
+def roll_rate_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status transition counts and roll rates per loan grade."""
+    return _feed.roll_rate_by_grade(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
 def vintage_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative charge-off rate per issue year by months on book."""
     return _feed.vintage_seasoning_curve(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))

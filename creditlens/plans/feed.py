@@ -299,6 +299,25 @@ def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_
     ).orderBy("grade")
 
 
+def roll_rate_by_grade(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+    """The roll-rate matrix per loan grade: transition counts between consecutive usable
+    events and each move's share of all moves out of its status within the grade.
+
+    Moves are counted per (loan, from, to) before the join with grades, so a loan with a
+    long history brings at most one row per distinct move to the join.
+    """
+    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed).where(F.col("prev_status").isNotNull())
+    per_loan = events.groupBy(
+        "loan_id", F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    j = per_loan.join(loan_grades(book), "loan_id").where(F.col("grade").isin(*grades))
+    g = j.groupBy("grade", "from_status", "to_status").agg(F.sum("n").alias("transitions"))
+    g = g.withColumn("_out", F.sum("transitions").over(Window.partitionBy("grade", "from_status")))
+    return g.select(
+        "grade", "from_status", "to_status", "transitions", exact.pct("transitions", "_out").alias("roll_rate_pct")
+    ).orderBy("grade", "from_status", "to_status")
+
+
 def first_charge_off_month(feed: DataFrame) -> DataFrame:
     co = ev.charge_off_events(feed)
     return co.groupBy("loan_id").agg(parsing.utc_month_start(F.min("event_time")).alias("co_month"))
@@ -525,19 +544,26 @@ SELECT grade, count(*) AS charged_off_loans, {sq.rounded('sum(mob)', 'count(*)')
 FROM r GROUP BY grade"""
 
 _DELINQUENT = "('In Grace Period', 'Late (16-30 days)', 'Late (31-120 days)')"
-
-STATUS_CURE_RATE_SQL = f"""{_USABLE}
+_PREVIOUS = f"""
 , w AS (SELECT *, lag(loan_status) OVER (PARTITION BY loan_id {_ORDERED}) AS prev FROM u)
+, gr AS (SELECT id AS loan_id, arg_min_null(grade, (loaded_at, grade IS NULL, grade)) AS grade
+         FROM loan_book WHERE id IS NOT NULL GROUP BY id)"""
+
+STATUS_CURE_RATE_SQL = f"""{_USABLE}{_PREVIOUS}
 , f AS (SELECT loan_id, max(CASE WHEN loan_status IN {_DELINQUENT} THEN 1 ELSE 0 END) AS late,
                max(CASE WHEN prev IN {_DELINQUENT} AND loan_status = 'Current' THEN 1 ELSE 0 END) AS cured
         FROM w GROUP BY loan_id)
-, gr AS (SELECT id AS loan_id, arg_min_null(grade, (loaded_at, grade IS NULL, grade)) AS grade
-         FROM loan_book WHERE id IS NOT NULL GROUP BY id)
 , j AS (SELECT gr.grade, f.late, f.cured FROM f JOIN gr ON gr.loan_id = f.loan_id WHERE gr.grade IN {sq.GRADES})
 SELECT grade, count(*) AS loans, sum(late) AS delinquent_loans, sum(cured) AS cured_loans,
        {sq.pct('sum(cured)', 'sum(late)')} AS cure_rate_pct
 FROM j GROUP BY grade"""
 
+ROLL_RATE_BY_GRADE_SQL = f"""{_USABLE}{_PREVIOUS}
+, t AS (SELECT gr.grade, w.prev AS from_status, w.loan_status AS to_status, count(*) AS transitions
+        FROM w JOIN gr ON gr.loan_id = w.loan_id WHERE w.prev IS NOT NULL AND gr.grade IN {sq.GRADES} GROUP BY 1, 2, 3)
+, o AS (SELECT *, sum(transitions) OVER (PARTITION BY grade, from_status) AS total FROM t)
+SELECT grade, from_status, to_status, transitions, {sq.pct('transitions', 'total')} AS roll_rate_pct FROM o"""
+
 VINTAGE_SEASONING_CURVE_SQL = f"""{_USABLE}{_LOANS}
 , j AS (SELECT year(l.issue_month) AS vintage_year,
                CASE WHEN c.co_month IS NOT NULL

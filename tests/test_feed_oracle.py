@@ -20,6 +20,7 @@ CASES = [
     (jobs.grade_benchmark_drift, f.GRADE_BENCHMARK_DRIFT_SQL),
     (jobs.time_to_chargeoff, f.TIME_TO_CHARGEOFF_SQL),
     (jobs.status_cure_rate, f.STATUS_CURE_RATE_SQL),
+    (jobs.roll_rate_by_grade, f.ROLL_RATE_BY_GRADE_SQL),
     (jobs.vintage_seasoning_curve, f.VINTAGE_SEASONING_CURVE_SQL),
     (jobs.stream_feed_dedup, f.FEED_DEDUP_SQL),
     (jobs.stream_status_upsert, f.STREAM_STATUS_UPSERT_SQL),

@@ -102,3 +102,4 @@ def test_cure_rate_split_path_matches_reference_sql(spark, data_dir, sf):
     base = f"{data_dir}/{sf}"
     book, feed = tables.loan_book(spark, base), tables.status_feed(spark, base)
     compare(f.status_cure_rate(book, feed, hot_rows=1), base, f.STATUS_CURE_RATE_SQL)
+    compare(f.roll_rate_by_grade(book, feed, hot_rows=1), base, f.ROLL_RATE_BY_GRADE_SQL)
