@@ -46,6 +46,12 @@ def is_charge_off(status="loan_status") -> Column:
     return F.coalesce(_col(status).isin(*CHARGE_OFF_STATUSES), F.lit(False))
 
 
+def charge_off_filter(status="loan_status") -> Column:
+    """Row filter keeping charge-offs.  A plain ``IN`` (null drops the row, as in
+    ``is_charge_off``), so Parquet scans can push it down."""
+    return _col(status).isin(*CHARGE_OFF_STATUSES)
+
+
 def is_delinquent(status="loan_status") -> Column:
     """True for exactly one of the delinquent statuses; false otherwise, null included."""
     return F.coalesce(_col(status).isin(*DELINQUENT_STATUSES), F.lit(False))

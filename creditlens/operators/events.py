@@ -26,9 +26,17 @@ def dedup_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
+def _usable(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull())
+
+
 def usable_events(feed: DataFrame) -> DataFrame:
-    """Deduplicated events that name a loan and a status."""
-    return dedup_events(feed).where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull())
+    """Deduplicated events that name a loan and a status.
+
+    Copies of an event are identical rows, so filtering before the deduplication gives
+    the same events; it lets the scan push the filter down and shrinks the shuffle.
+    """
+    return dedup_events(_usable(feed))
 
 
 def event_order() -> list[Column]:
@@ -115,7 +123,7 @@ def with_previous_status(events: DataFrame, hot_rows: int = HOT_ROWS, counted: D
 
 
 def charge_off_events(feed: DataFrame) -> DataFrame:
-    return usable_events(feed).where(rules.is_charge_off("loan_status"))
+    return dedup_events(_usable(feed).where(rules.charge_off_filter("loan_status")))
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -139,7 +139,7 @@ def vintage_loss_severity(loans: DataFrame) -> DataFrame:
     principal (funding not paid back, never below zero) and, as shares of funding, the
     loss severity and the recovery rate.  Shares use only loans carrying both amounts.
     """
-    co = loans.where(rules.is_charge_off() & F.col("vintage_year").isNotNull())
+    co = loans.where(rules.charge_off_filter() & F.col("vintage_year").isNotNull())
     loss = F.greatest(F.col("funded_amnt") - F.col("total_pymnt"), F.lit(0))
     paid = F.col("funded_amnt").isNotNull() & F.col("total_pymnt").isNotNull()
     recovered = F.col("funded_amnt").isNotNull() & F.col("recoveries").isNotNull()

@@ -92,7 +92,7 @@ def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpo
     def handle(events: DataFrame, batch_id: int) -> None:
         if state.has(batch_id):
             return
-        co = ev.usable_events(events).where(rules.is_charge_off("loan_status"))
+        co = ev.usable_events(events).where(rules.charge_off_filter("loan_status"))
         co = co.select(parsing.utc_date("event_time").alias("event_day"), "loan_id")
         counts = co.groupBy("event_day").agg(F.count(F.lit(1)).alias("chargeoff_events"))
         pairs = co.select("event_day", "loan_id").distinct()
