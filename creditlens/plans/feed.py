@@ -46,15 +46,15 @@ def feed_dedup(feed: DataFrame) -> DataFrame:
 
 def orphan_events(feed: DataFrame, book: DataFrame) -> DataFrame:
     """Events naming a loan id that the loan table does not hold (exact text)."""
-    events = ev.dedup_events(feed).where(F.col("loan_id").isNotNull())
+    events = ev.dedup_events(feed.where(F.col("loan_id").isNotNull()))
     return events.join(book_ids(book), "loan_id", "left_anti").select("event_id", "loan_id", "event_time")
 
 
 def late_events(feed: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     """Events that reached the feed more than ``max_delay_hours`` after they happened."""
     delay = ev.micros_between("event_time", "received_at")
-    events = ev.dedup_events(feed).withColumn("_delay", delay)
-    late = events.where(F.col("_delay") > F.lit(int(max_delay_hours * HOUR_MICROS)))
+    # Copies are identical, so only late events need deduplicating.
+    late = ev.dedup_events(feed.where(delay > F.lit(int(max_delay_hours * HOUR_MICROS)))).withColumn("_delay", delay)
     return late.select(
         "event_id",
         "loan_id",
