@@ -84,28 +84,43 @@ def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpo
 
     Late events (up to any delay) still count in their own day.  State: distinct
     (day, loan) pairs of charge-offs and per-day event counts, both additive once
-    events are deduplicated.
+    events are deduplicated.  Both are hash-bucketed by day: a micro-batch holds events
+    of a few days (the feed arrives roughly in time order, late events add a tail), so it
+    rewrites only those days' buckets.  Pairs are written range-spread on (day, loan), so
+    a day with very many charge-offs is still written by several tasks.
     """
     stream = deduplicated_stream(spark, source, files_per_batch)
-    state = BatchState(spark, f"{root}/state")
+    state = BucketedTable(spark, f"{root}/state")
+    keys = {"counts": ["event_day"], "pairs": ["event_day"]}
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
+        if batch_id in state.batches:
             return
         co = ev.usable_events(events).where(rules.charge_off_filter("loan_status"))
         co = co.select(parsing.utc_date("event_time").alias("event_day"), "loan_id")
+        touched = state.touched(co, keys)
+        if not touched["counts"]:
+            state.commit({}, batches=[batch_id])
+            return
         counts = co.groupBy("event_day").agg(F.count(F.lit(1)).alias("chargeoff_events"))
         pairs = co.select("event_day", "loan_id").distinct()
-        old_counts, old_pairs = state.part("counts"), state.part("pairs")
+        old_counts, old_pairs = state.read("counts", touched["counts"]), state.read("pairs", touched["pairs"])
         if old_counts is not None:
             counts = counts.unionByName(old_counts).groupBy("event_day").agg(
                 F.sum("chargeoff_events").cast("long").alias("chargeoff_events")
             )
+        if old_pairs is not None:
             pairs = pairs.unionByName(old_pairs).distinct()
-        state.commit(batch_id, {"counts": counts.coalesce(1), "pairs": pairs})
+        state.commit(
+            {
+                "counts": (counts, keys["counts"], touched["counts"]),
+                "pairs": (pairs, keys["pairs"], touched["pairs"], ["event_day", "loan_id"]),
+            },
+            batches=[batch_id],
+        )
 
     run_until_caught_up(stream, handle, checkpoint)
-    counts, pairs = state.part("counts"), state.part("pairs")
+    counts, pairs = state.read("counts"), state.read("pairs")
     if counts is None:
         return spark.createDataFrame([], "event_day date, chargeoff_events bigint, loans bigint")
     loans = pairs.groupBy("event_day").agg(F.count(F.lit(1)).alias("loans"))
