@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import rules
+from creditlens.sources import store
 
 
 def dedup_events(feed: DataFrame) -> DataFrame:
@@ -55,14 +56,18 @@ def loan_window() -> Window:
 
 
 # A loan with this many events or more takes the range-split path.  Hot loans number at
-# most (events / HOT_ROWS), which bounds the broadcast list of them.
+# most (events / HOT_ROWS), which bounds the list of them that is brought to the driver
+# and broadcast.
 HOT_ROWS = 1_000_000
+# Events per range of the range-split path (a few hundred MB of feed rows).
+RANGE_ROWS = 2_000_000
 
 
 def hot_loans(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Loan ids holding at least ``hot_rows`` events (a partial-aggregated count)."""
+    """Loan ids holding at least ``hot_rows`` events, with their counts (``_n``); a
+    partial-aggregated count."""
     counts = events.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= hot_rows).select("loan_id")
+    return counts.where(F.col("_n") >= hot_rows)
 
 
 def neighbour(
@@ -72,34 +77,47 @@ def neighbour(
     alias: str,
     hot_rows: int = HOT_ROWS,
     counted: DataFrame | None = None,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Add ``alias``: ``column`` of the loan's next (``step`` = 1) or previous (``step`` = -1)
     event in (event_time, event_id) order; null where there is none.
 
     ``counted`` is the frame whose rows are counted to find hot loans (default: ``events``).
     Passing the raw feed avoids a second deduplication: counting copies can only add loans
-    to the range-split path, which is exact for every loan.
+    to the range-split path, which is exact for every loan.  The hot loans and their counts
+    are collected (at most events / ``hot_rows`` rows); with none, the plan is the plain
+    per-loan window.  Otherwise the hot events are split into one range per ``range_rows``
+    of them.
     """
     if step not in (1, -1):
         raise ValueError("step must be 1 or -1")
     shift = F.lead if step == 1 else F.lag
-    hot = F.broadcast(hot_loans(events if counted is None else counted, hot_rows))
+    found = hot_loans(events if counted is None else counted, hot_rows).collect()
+    if not found:
+        return events.withColumn(alias, shift(column, 1).over(loan_window()))
+    ranges = max(1, -(-sum(r["_n"] for r in found) // range_rows))
+    id_type = events.schema["loan_id"].dataType.simpleString()
+    hot = F.broadcast(events.sparkSession.createDataFrame([(r["loan_id"],) for r in found], f"loan_id {id_type}"))
     cold = events.join(hot, "loan_id", "left_anti")
     cold = cold.withColumn(alias, shift(column, 1).over(loan_window()))
-    heavy = _range_split_neighbour(events.join(hot, "loan_id", "left_semi"), column, step, alias)
+    heavy = _range_split_neighbour(events.join(hot, "loan_id", "left_semi"), column, step, alias, ranges)
     return cold.unionByName(heavy)
 
 
-def _range_split_neighbour(events: DataFrame, column: str, step: int, alias: str) -> DataFrame:
+def _range_split_neighbour(events: DataFrame, column: str, step: int, alias: str, ranges: int) -> DataFrame:
     shift = F.lead if step == 1 else F.lag
     order = ["event_time", "event_id"]
     # Range partitions hold contiguous runs of (loan_id, event_time, event_id), so a hot
     # loan spans several consecutive partitions; the partition id numbers its ranges.
-    ranged = events.repartitionByRange("loan_id", *order).withColumn("_range", F.spark_partition_id())
+    ranged = events.repartitionByRange(ranges, "loan_id", *order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("loan_id", "_range").orderBy(*order)
     ranged = ranged.withColumn(alias, shift(column, 1).over(within)).withColumn(
         "_edge", shift(F.lit(True), 1).over(within).isNull()
     )
+    # The ranged rows feed both the edge table and the final rows.  Two separate range
+    # exchanges would each sample their own bounds, so the rows are checkpointed once and
+    # both branches read the same ranges.
+    ranged = store.checkpointed(ranged)
     # The neighbour of a range's edge row is the first (next) or last (previous) row of the
     # adjacent range of the same loan.  Edge rows number at most hot loans + ranges.
     packed = F.struct(*[F.col(c) for c in order], F.col(column).alias("_v"))

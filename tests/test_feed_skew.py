@@ -78,8 +78,8 @@ def _utc(t):
 def test_neighbours_of_a_hot_loan(spark, hot_rows):
     rows, feed = _made_up_feed(spark)
     with _many_small_ranges(spark):
-        nxt = ev.neighbour(feed, "event_time", 1, "next_time", hot_rows)
-        prv = ev.neighbour(feed, "loan_status", -1, "prev_status", hot_rows)
+        nxt = ev.neighbour(feed, "event_time", 1, "next_time", hot_rows, range_rows=25)
+        prv = ev.neighbour(feed, "loan_status", -1, "prev_status", hot_rows, range_rows=25)
         got_next = {r.event_id: _utc(r.next_time) for r in nxt.collect()}
         got_prev = {r.event_id: r.prev_status for r in prv.collect()}
     expect_next = {k: _utc(v[2] if v else None) for k, v in _brute_force(rows, 1).items()}
@@ -92,7 +92,7 @@ def test_neighbours_of_a_hot_loan(spark, hot_rows):
 def test_hot_loan_spans_several_ranges(spark):
     _, feed = _made_up_feed(spark)
     with _many_small_ranges(spark):
-        ranged = feed.repartitionByRange("loan_id", "event_time", "event_id")
+        ranged = feed.repartitionByRange(16, "loan_id", "event_time", "event_id")
         spans = ranged.where(F.col("loan_id") == "H").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spans > 1
 
@@ -103,3 +103,15 @@ def test_cure_rate_split_path_matches_reference_sql(spark, data_dir, sf):
     book, feed = tables.loan_book(spark, base), tables.status_feed(spark, base)
     compare(f.status_cure_rate(book, feed, hot_rows=1), base, f.STATUS_CURE_RATE_SQL)
     compare(f.roll_rate_by_grade(book, feed, hot_rows=1), base, f.ROLL_RATE_BY_GRADE_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_split_path_with_many_ranges_equals_the_window(spark, data_dir, sf):
+    events = ev.usable_events(tables.status_feed(spark, f"{data_dir}/{sf}"))
+    with _many_small_ranges(spark):
+        for column, step, alias in (("event_time", 1, "next_time"), ("loan_status", -1, "prev_status")):
+            split = ev.neighbour(events, column, step, alias, hot_rows=1, range_rows=500)
+            plain = ev.neighbour(events, column, step, alias, hot_rows=10**12)
+            got = {r.event_id: r[alias] for r in split.select("event_id", alias).collect()}
+            want = {r.event_id: r[alias] for r in plain.select("event_id", alias).collect()}
+            assert len(got) == events.count() and got == want
