@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -19,17 +20,28 @@ from pyspark.sql import functions as F
 from creditlens.llm.encoding import runs
 
 BUCKETS = 1 << 18
-# Words, numbers and runs of signs; words all in capitals also count as shouting.
-FEATURE = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
+# Words and runs of signs; a word counts by its first letters, so that a model knows it in every form.
+FEATURE, STEM = re.compile(r"[^\W\d_]+|[^\w\s]+"), 4
+# Rated documents that must share a feature before it gets a weight.
+LEAST_DOCUMENTS = 5
 
 
 def features(text: str) -> np.ndarray:
-    """Hash buckets of the distinct features of a whole text, ascending."""
-    found = set(FEATURE.findall(text))
-    names = {x.lower() for x in found}
-    if any(len(x) > 3 and x.isupper() for x in found):
-        names.add("SHOUTING")
-    return np.unique(np.fromiter((crc32(x.encode("utf-8", "replace")) % BUCKETS for x in names), np.int64, len(names)))
+    """Hash buckets of the distinct features of a whole text.
+
+    Features are word stems in lower case, signs, and the text's shares (in tenths) of signs,
+    of words in capitals and of words that repeat the one before.
+    """
+    found = FEATURE.findall(text)
+    names = {x.lower() for x in {x[:STEM] for x in found}}
+    shares = {
+        "signs": len(found) - sum(map(str.isalpha, found)),
+        "capitals": sum(map(str.isupper, found)),
+        "repeats": sum(map(eq, found, found[1:])),
+    }
+    names.update(f"{k} {10 * n // max(1, len(found))}" for k, n in shares.items())
+    hashed = np.fromiter(map(crc32, "\n".join(names).encode("utf-8", "replace").split(b"\n")), np.int64, len(names))
+    return np.unique(hashed % BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -45,11 +57,14 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(scores[:, None] - self.thresholds[None, :], -50, 50)))
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood with L2 decay by Adam steps over all given rows.
 
-    Thresholds are a first value and positive gaps, so they stay in order.
+    Thresholds are a first value and positive gaps, so they stay in order. Features of
+    fewer than LEAST_DOCUMENTS rows keep weight zero.
     """
+    common = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=BUCKETS) >= min(LEAST_DOCUMENTS, 1 + len(rows) // 10)
+    rows = [x[common[x]] for x in rows]
     lengths = np.array([len(x) for x in rows])
     flat, owner = np.concatenate([np.zeros(0, np.int64), *rows]), np.repeat(np.arange(len(rows)), lengths)
     used, place = np.unique(flat, return_inverse=True)
@@ -118,3 +133,8 @@ def rate(model: OrdinalModel, text: str | Column = "text") -> Column:
         return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, -1])], ["expected_grade", "tail_probability"])
 
     return rated.asNondeterministic()(text)  # evaluated once, even where a filter uses it
+
+
+def accepted(rated: str = "rated", least: float = 0.8) -> Column:
+    """True where a document belongs to the highest grade with a probability of ``least`` or more."""
+    return F.col(f"{rated}.tail_probability") >= least
