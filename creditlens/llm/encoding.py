@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Texts are worked on in runs of about this many bytes, whatever the Arrow batch holds.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
 # Words remembered by one Python worker, and the longest word worth remembering.
 KNOWN_WORDS, KNOWN_BYTES = 200_000, 64
 # New words encoded in one text.
