@@ -38,6 +38,12 @@ def clean_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loans(spark, base_dir)
 
 
+def register_view(spark: SparkSession, base_dir: str, name: str = "vw_accepted_clean") -> DataFrame:
+    """Publishes the clean loan view under ``name``, replacing any view of that name, and reads it through SQL."""
+    _tables.register_view(_loans(spark, base_dir), name)
+    return spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": name})
+
+
 def grade_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-off rate per grade against the pooled portfolio rate."""
     return _reports.grade_benchmark(_loans(spark, base_dir))
@@ -374,8 +380,9 @@ def incremental_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def portfolio_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the clean table and six report tables (restartable); rows per report."""
-    root = _store.job_dir(spark, "portfolio_reports_run", base_dir)
-    return _runs.portfolio_reports_run(_tables.loan_book(spark, base_dir), root)
+    raw = _tables.loan_book(spark, base_dir)
+    root = _store.job_dir(spark, "portfolio_reports_run", base_dir, _store.content_tag(raw))
+    return _runs.portfolio_reports_run(raw, root)
 
 
 def clean_table_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,13 +406,14 @@ def incremental_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_book_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the loan book, one load year per batch, into the current-loan table."""
-    from pyspark.sql import functions as F
-
     raw = _tables.loan_book(spark, base_dir)
     table = _runs.LoanBookUpsert(spark, _store.job_dir(spark, "loan_book_upsert", base_dir))
-    year = F.year(F.col("loaded_at"))
-    for (y,) in raw.select(year.alias("y")).distinct().orderBy("y").collect():
-        table.merge(raw.where(year == y), name=f"loaded-{y}")
+    years: dict[str, dict[str, int]] = {}
+    for month, records in _runs.load_months(raw).items():
+        years.setdefault(month[:4], {})[month] = records
+    for year, months in years.items():
+        # A year that has gained records since is merged again, which changes nothing for those already in.
+        table.merge(raw.where(_runs.in_months("loaded_at", months)), name=f"loaded-{year}:{sum(months.values())}")
     return table.table()
 
 
@@ -429,21 +437,29 @@ def stratified_loan_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return _approx.stratified_loan_sample(_loans(spark, base_dir))
 
 
+def _model_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the default model for the loan book's present files is saved."""
+    return _store.job_dir(spark, "default_model", base_dir, _store.content_tag(_tables.loan_book(spark, base_dir))) + "/model"
+
+
 def default_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fits and saves the logistic default model; returns its coefficients."""
-    path = _store.job_dir(spark, "default_model", base_dir) + "/model"
-    return _models.default_model_train(_loans(spark, base_dir), model_path=path)
+    path = _model_path(spark, base_dir)
+    coefficients = _models.default_model_train(_loans(spark, base_dir), model_path=path)
+    _store.write_text(spark, f"{path}.saved", "")
+    return coefficients
 
 
 def default_score_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores open loans with the default model (scores are written); compares per grade."""
     loans = _loans(spark, base_dir)
-    path = _store.job_dir(spark, "default_model", base_dir) + "/model"
-    if _store.exists(spark, path + "/metadata"):
+    path = _model_path(spark, base_dir)
+    if _store.read_text(spark, f"{path}.saved") is not None:  # written after the whole model
         coef = _models.coefficients(_models.load_model(spark, path))
     else:
         model = _models.fit_default_model(loans)
         model.write().overwrite().save(path)
+        _store.write_text(spark, f"{path}.saved", "")
         coef = _models.coefficients(model)
     scores_path = _store.job_dir(spark, "default_score_by_grade", base_dir) + "/loan_scores"
     scores = _store.stored(_models.score_loans(loans, coef), scores_path)

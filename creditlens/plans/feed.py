@@ -88,8 +88,8 @@ DEFAULT_AS_OF = "2018-01-01T00:00:00+00:00"
 def status_as_of(feed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each loan's status as known at ``as_of``: its latest event already received then."""
     cut = _instant(as_of)
-    known = ev.usable_events(feed).where((F.col("event_time") <= cut) & (F.col("received_at") <= cut))
-    return ev.latest_per_loan(known)
+    known = feed.where((F.col("event_time") <= cut) & (F.col("received_at") <= cut))  # reaches the scan
+    return ev.latest_per_loan(ev.usable_events(known))
 
 
 def status_history_scd(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:

@@ -134,7 +134,7 @@ def _month_bounds(month: str):
     return start, end
 
 
-def _in_months(col: str, months) -> F.Column:
+def in_months(col: str, months) -> F.Column:
     conds = []
     for m in months:
         start, end = _month_bounds(m)
@@ -142,19 +142,19 @@ def _in_months(col: str, months) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def load_months(raw: DataFrame) -> list[str]:
-    """Distinct UTC load months ('YYYY-MM') of the loan table, oldest first."""
+def load_months(raw: DataFrame) -> dict[str, int]:
+    """Records per UTC load month ('YYYY-MM') of the loan table, oldest first."""
     m = parsing.month_key(parsing.utc_month_start("loaded_at"))
-    return [r[0] for r in raw.select(m.alias("m")).distinct().orderBy("m").collect()]
+    return {r[0]: r[1] for r in raw.groupBy(m.alias("m")).count().orderBy("m").collect()}
 
 
 class IncrementalMonthlyTrend:
     """Per-issue-month totals kept as state and refreshed one load month at a time.
 
-    Each load month's records are read once, cleaned, counted per issue month and
-    added to the stored totals; the commit records which load months are in.  Late
-    records add to the months they were issued in.  The report is computed from the
-    stored totals only.
+    Each load month's records are cleaned and counted per issue month; the commit records
+    which load months are in and how many records each had.  A month that has gained
+    records since is counted again and replaces its earlier totals.  Late records add to
+    the months they were issued in.  The report is computed from the stored totals only.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -167,24 +167,25 @@ class IncrementalMonthlyTrend:
         ``max_batches`` limits how many months one call applies (one commit per call).
         """
         done = set(self.state.batches)
-        pending = [m for m in load_months(raw) if m not in done][: max_batches if max_batches else None]
+        records = load_months(raw)
+        pending = [m for m, n in records.items() if f"{m}:{n}" not in done][: max_batches if max_batches else None]
         if not pending:
             return []
-        batch = clean_plan.clean_loans(raw.where(_in_months("loaded_at", pending)))
+        batch = clean_plan.parsed_loans(raw.where(in_months("loaded_at", pending)))
+        batch = batch.withColumn("load_month", parsing.month_key(parsing.utc_month_start("loaded_at")))
         batch = batch.where(F.col("issue_month").isNotNull())
-        totals = seg.summarize(batch, "issue_month").select("issue_month", "n", "k")
+        totals = seg.summarize(batch, ["load_month", "issue_month"]).select("load_month", "issue_month", "n", "k")
         current = self.state.current()
         if current is not None:
-            totals = totals.unionByName(current).groupBy("issue_month").agg(
-                F.sum("n").cast("long").alias("n"), F.sum("k").cast("long").alias("k")
-            )
-        self.state.commit({"data": totals.coalesce(1)}, batches=pending)
+            totals = totals.unionByName(current.where(~F.col("load_month").isin(pending)))
+        self.state.commit({"data": totals.coalesce(1)}, batches=[f"{m}:{records[m]}" for m in pending])
         return pending
 
     def report(self, window: int = 3) -> DataFrame:
         totals = self.state.current()
         if totals is None:
             totals = self.spark.createDataFrame([], "issue_month date, n bigint, k bigint")
+        totals = totals.groupBy("issue_month").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         g = seg.with_trend(totals, "issue_month", "k", rows=window)
         return g.select(
             parsing.month_key("issue_month").alias("loan_month"), *reports.trend_columns()
@@ -211,7 +212,8 @@ UPSERT_OUTPUT = (
 
 
 def _fingerprint(df: DataFrame) -> F.Column:
-    packed = F.struct(*[F.col(c) for c in df.columns])
+    # Times as microseconds: JSON would drop digits and depend on the session's time zone.
+    packed = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes])
     return F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256)
 
 

@@ -93,10 +93,10 @@ def check_headers(headers: DataFrame, required=REQUIRED_LOAN_COLUMNS) -> None:
     """Raise naming every required column some file lacks (and up to 20 such files)."""
     missing = F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains("names", c))
     bad = headers.select("file_name", missing.alias("missing")).where(F.size("missing") > 0)
-    rows = bad.orderBy("file_name").limit(20).collect()
-    if rows:
-        cols = sorted({c for r in rows for c in r["missing"]})
-        files = ", ".join(r["file_name"] for r in rows)
+    # At most one value per required column reaches the driver, whatever the number of files.
+    cols = sorted(r[0] for r in bad.select(F.explode("missing")).distinct().collect())
+    if cols:
+        files = ", ".join(r["file_name"] for r in bad.orderBy("file_name").limit(20).collect())
         raise ValueError(f"delivery file(s) {files} lack required column(s): {', '.join(cols)}")
 
 

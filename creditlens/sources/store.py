@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NAMESPACE = "creditlens"
 
@@ -49,22 +51,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _commits(spark: SparkSession, path: str) -> list[str]:
+    """Finished writes of a small text file, oldest first: ``<name>.<number>`` beside ``path``."""
+    folder, _, name = path.rpartition("/")
+    found = (x.rpartition(".") for x in list_names(spark, folder))
+    return sorted(f"{folder}/{stem}.{number}" for stem, _, number in found if stem == name and number.isdigit())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a sibling first, then renamed into place."""
-    p, fs = _hadoop_path(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
-    out = fs.create(tmp, True)
+    """Commit the content of a small text file.
+
+    Each write gets the next number and appears by one rename to a new name; nothing is
+    deleted, so a stop at any point leaves the last finished write readable.
+    """
+    done = _commits(spark, path)
+    number = int(done[-1].rpartition(".")[2]) + 1 if done else 1
+    draft, fs = _hadoop_path(spark, f"{path}.{uuid4().hex}.draft")
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(draft, _hadoop_path(spark, f"{path}.{number:012d}")[0]):
+        raise RuntimeError(f"another job committed {path} at the same time")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
+    """The last committed content of a small text file, None before the first."""
+    done = _commits(spark, path)
+    if not done:
         return None
+    p, fs = _hadoop_path(spark, done[-1])
     stream = fs.open(p)
     jvm = spark.sparkContext._jvm
     text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -72,6 +87,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(text)
 
 
+def content_tag(table: DataFrame) -> str:
+    """A name for the state of a table's files: it changes when files are added, removed or rewritten.
+
+    Reads no column, only each file's path, size, time and number of rows.
+    """
+    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = table.select(*facts).groupBy("file_path", "file_size", "file_modification_time").count()
+    n, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{n}-{mixed or 0}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
