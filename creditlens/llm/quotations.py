@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.components import connected
 from creditlens.llm.encoding import runs
 from creditlens.llm.workspace import with_position, written
 
@@ -88,6 +87,25 @@ def _latest_before(marks: DataFrame) -> DataFrame:
     )
 
 
+def _first_messages(links: DataFrame) -> DataFrame:
+    """The message that started the conversation of every reply (message_id, reply_to), as message_id and root.
+
+    Each round doubles how far a reply looks back, so the longest conversation takes about
+    log2(its length) rounds. Replies that have reached the start take no part in later ones.
+    """
+    replies = links.select(F.col("message_id").alias("reply_to"), F.lit(True).alias("open"))
+    marked = links.join(replies, "reply_to", "left").select(
+        "message_id", F.col("reply_to").alias("root"), F.coalesce("open", F.lit(False)).alias("open")
+    )
+    seen = moved = written(marked, "looking-back")
+    while not moved.where("open").isEmpty():
+        above = seen.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), "open")
+        further = moved.where("open").select("message_id", "root").join(above, "root")
+        moved = written(further.select("message_id", F.col("higher").alias("root"), "open"), "looking-back")
+        seen = seen.where("not open").unionAll(moved)
+    return seen.select("message_id", "root")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations from single messages (message_id, role, text), where a later message has a larger message_id.
 
@@ -111,10 +129,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     links = written(
         _latest_before(originals.unionAll(replies)).groupBy("message_id").agg(F.min_by("original", "wanted").alias("reply_to")), "replies"
     )
-    roots = connected(links.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
     threaded = (
         rows.join(links, "message_id", "left")
-        .join(roots.withColumnRenamed("node", "message_id"), "message_id", "left")
+        .join(_first_messages(links), "message_id", "left")
         .select(F.coalesce("root", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", F.col("own").alias("text"))
     )
     placed = with_position(threaded, "conversation_id", "message_id", name="place")

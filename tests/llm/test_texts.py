@@ -96,3 +96,14 @@ def test_replies_follow_what_they_quote(spark):
         (1, 0, 1, None, "Hello there\nfriend"), (1, 1, 2, 1, "Hi!"), (1, 2, 3, 2, "How are you?"), (1, 3, 8, 3, "Fine"),
         (4, 0, 4, None, "Hello there\nfriend"), (4, 1, 5, 4, "yes?"), (6, 0, 6, None, ""), (7, 0, 7, None, "what"),
     ]
+
+
+def test_long_conversations_keep_together(spark):
+    def mail(i, length):  # made-up mail: each message quotes the one before it
+        return f"> note {i - 1}\nnote {i}" if i % length else f"note {i}"
+
+    messages = [(i, "a", mail(i, 50 if i < 100 else 5)) for i in range(200)]
+    threads = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, role string, text string"))
+    starts = {i: i - i % (50 if i < 100 else 5) for i in range(200)}
+    assert {x.message_id: (x.conversation_id, x.position) for x in threads.collect()} == {i: (x, i - x) for i, x in starts.items()}
+    assert quotations.link_quotations(spark.createDataFrame([], "message_id long, role string, text string")).count() == 0
