@@ -3,7 +3,8 @@
 A portfolio folder holds the ``loan_book``, ``loan_status_feed`` and ``loan_files``
 Parquet tables.  Each function here reads what its job needs from that folder, runs the
 job and returns the result DataFrame, lazily: nothing runs before the caller's action,
-except where a job's purpose is to write tables (those say so).
+except where a job's purpose is to write tables (those say so) and where it compares
+consecutive feed events, which are put in order and written first.
 """
 
 from __future__ import annotations

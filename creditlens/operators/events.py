@@ -6,11 +6,9 @@
   ordinary aggregate with partial aggregation, so a loan with a huge history costs one
   subtotal per task instead of one task holding all its events.
 * Consecutive-event logic (intervals, transitions) needs each loan's events in order.
-  Ordinary loans use a window partitioned by loan.  A loan with at least ``hot_rows``
-  events would put its whole history in one sorting task, so such loans are split into
-  contiguous ranges of their ordered events (a range repartition on loan and event
-  order), windowed per range, and the neighbour across each range edge is looked up
-  from a small table of range edges.
+  Events are range-partitioned by loan and event order, so a loan with very many events
+  spans several ranges; the neighbour across each range edge comes from a table with one
+  row per range.
 """
 
 from __future__ import annotations
@@ -27,7 +25,8 @@ def dedup_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def _usable(feed: DataFrame) -> DataFrame:
+def usable(feed: DataFrame) -> DataFrame:
+    """Events that name a loan and a status, copies included."""
     return feed.where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull())
 
 
@@ -37,7 +36,7 @@ def usable_events(feed: DataFrame) -> DataFrame:
     Copies of an event are identical rows, so filtering before the deduplication gives
     the same events; it lets the scan push the filter down and shrinks the shuffle.
     """
-    return dedup_events(_usable(feed))
+    return dedup_events(usable(feed))
 
 
 def event_order() -> list[Column]:
@@ -51,97 +50,47 @@ def latest_per_loan(events: DataFrame, columns=("loan_status", "total_pymnt", "r
     return g.select("loan_id", *[F.col(f"last.{c}").alias(c) for c in columns], "last.event_id", "last.event_time")
 
 
-def loan_window() -> Window:
-    return Window.partitionBy("loan_id").orderBy(*event_order())
+def neighbour(events: DataFrame, column: str, step: int, alias: str) -> DataFrame:
+    """Every event once, with ``alias``: ``column`` of the loan's next (``step`` = 1) or previous
+    (``step`` = -1) event in (event_time, event_id) order; null where there is none.
 
-
-# A loan with this many events or more takes the range-split path.  Hot loans number at
-# most (events / HOT_ROWS), which bounds the list of them that is brought to the driver
-# and broadcast.
-HOT_ROWS = 1_000_000
-# Events per range of the range-split path (a few hundred MB of feed rows).
-RANGE_ROWS = 2_000_000
-
-
-def hot_loans(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Loan ids holding at least ``hot_rows`` events, with their counts (``_n``); a
-    partial-aggregated count."""
-    counts = events.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= hot_rows)
-
-
-def neighbour(
-    events: DataFrame,
-    column: str,
-    step: int,
-    alias: str,
-    hot_rows: int = HOT_ROWS,
-    counted: DataFrame | None = None,
-    range_rows: int = RANGE_ROWS,
-) -> DataFrame:
-    """Add ``alias``: ``column`` of the loan's next (``step`` = 1) or previous (``step`` = -1)
-    event in (event_time, event_id) order; null where there is none.
-
-    ``counted`` is the frame whose rows are counted to find hot loans (default: ``events``).
-    Passing the raw feed avoids a second deduplication: counting copies can only add loans
-    to the range-split path, which is exact for every loan.  The hot loans and their counts
-    are collected (at most events / ``hot_rows`` rows); with none, the plan is the plain
-    per-loan window.  Otherwise the hot events are split into one range per ``range_rows``
-    of them.
+    Returns event_id, loan_id, event_time, loan_status and ``alias``. The events are put in
+    order over range partitions and written once, when this is called. Copies of an event are
+    equal in all sort columns, so they share a range and all but one are dropped there.
     """
     if step not in (1, -1):
         raise ValueError("step must be 1 or -1")
     shift = F.lead if step == 1 else F.lag
-    found = hot_loans(events if counted is None else counted, hot_rows).collect()
-    if not found:
-        return events.withColumn(alias, shift(column, 1).over(loan_window()))
-    ranges = max(1, -(-sum(r["_n"] for r in found) // range_rows))
-    id_type = events.schema["loan_id"].dataType.simpleString()
-    hot = F.broadcast(events.sparkSession.createDataFrame([(r["loan_id"],) for r in found], f"loan_id {id_type}"))
-    cold = events.join(hot, "loan_id", "left_anti")
-    cold = cold.withColumn(alias, shift(column, 1).over(loan_window()))
-    heavy = _range_split_neighbour(events.join(hot, "loan_id", "left_semi"), column, step, alias, ranges)
-    return cold.unionByName(heavy)
-
-
-def _range_split_neighbour(events: DataFrame, column: str, step: int, alias: str, ranges: int) -> DataFrame:
-    shift = F.lead if step == 1 else F.lag
-    order = ["event_time", "event_id"]
-    # Range partitions hold contiguous runs of (loan_id, event_time, event_id), so a hot
-    # loan spans several consecutive partitions; the partition id numbers its ranges.
-    ranged = events.repartitionByRange(ranges, "loan_id", *order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("loan_id", "_range").orderBy(*order)
-    ranged = ranged.withColumn(alias, shift(column, 1).over(within)).withColumn(
-        "_edge", shift(F.lit(True), 1).over(within).isNull()
+    rows = events.select("event_id", "loan_id", "event_time", "loan_status")
+    ranged = store.checkpointed(
+        rows.repartitionByRange("loan_id", *event_order()).withColumn("_range", F.spark_partition_id())
     )
-    # The ranged rows feed both the edge table and the final rows.  Two separate range
-    # exchanges would each sample their own bounds, so the rows are checkpointed once and
-    # both branches read the same ranges.
-    ranged = store.checkpointed(ranged)
-    # The neighbour of a range's edge row is the first (next) or last (previous) row of the
-    # adjacent range of the same loan.  Edge rows number at most hot loans + ranges.
-    packed = F.struct(*[F.col(c) for c in order], F.col(column).alias("_v"))
-    end = F.min(packed) if step == 1 else F.max(packed)
-    edges = ranged.groupBy("loan_id", "_range").agg(end.alias("_end"))
-    adjacent = Window.partitionBy("loan_id").orderBy("_range")
-    edges = edges.select("loan_id", "_range", shift(F.col("_end._v"), 1).over(adjacent).alias("_across"))
-    joined = ranged.join(F.broadcast(edges), ["loan_id", "_range"], "left")
-    filled = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col(alias))
-    return joined.withColumn(alias, filled).drop("_range", "_edge", "_across")
-
-
-def with_next_time(events: DataFrame, hot_rows: int = HOT_ROWS, counted: DataFrame | None = None) -> DataFrame:
+    within = Window.partitionBy("loan_id", "_range").orderBy(*event_order())
+    copy = F.coalesce(F.lag("event_id").over(within) == F.col("event_id"), F.lit(False))
+    once = ranged.withColumn("_copy", copy).where(~F.col("_copy"))
+    near = once.withColumn("_near", shift(F.struct(F.col(column).alias("value"))).over(within))
+    # What a range needs from the others is the first (or last) event of the one beside it:
+    # one row per range, which is also what bounds the broadcast.
+    edge = F.struct("loan_id", *event_order(), F.col(column).alias("value"))
+    edges = ranged.groupBy("_range").agg((F.min if step == 1 else F.max)(edge).alias("_edge"))
+    edges = edges.select("_range", shift("_edge").over(Window.orderBy("_range")).alias("_beside"))
+    across = F.when(F.col("_beside.loan_id") == F.col("loan_id"), F.col("_beside.value"))
+    value = F.when(F.col("_near").isNotNull(), F.col("_near.value")).otherwise(across)
+    return near.join(F.broadcast(edges), "_range").select(*rows.columns, value.alias(alias))
+
+
+def with_next_time(events: DataFrame) -> DataFrame:
     """Add ``next_time``: the event_time of the loan's next later event (null for the latest)."""
-    return neighbour(events, "event_time", 1, "next_time", hot_rows, counted)
+    return neighbour(usable(events), "event_time", 1, "next_time")
 
 
-def with_previous_status(events: DataFrame, hot_rows: int = HOT_ROWS, counted: DataFrame | None = None) -> DataFrame:
+def with_previous_status(events: DataFrame) -> DataFrame:
     """Add ``prev_status``: the status of the loan's previous event (null for the first)."""
-    return neighbour(events, "loan_status", -1, "prev_status", hot_rows, counted)
+    return neighbour(usable(events), "loan_status", -1, "prev_status")
 
 
 def charge_off_events(feed: DataFrame) -> DataFrame:
-    return dedup_events(_usable(feed).where(rules.charge_off_filter("loan_status")))
+    return dedup_events(usable(feed).where(rules.charge_off_filter("loan_status")))
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -61,9 +61,11 @@ def approx_top_emp_titles(parsed: DataFrame, k: int = 20) -> DataFrame:
 def stratified_loan_sample(loans: DataFrame, fraction: float = 0.01, seed: int = 42, grades=rules.GRADES) -> DataFrame:
     """A reproducible sample keeping each row of every grade with probability ``fraction``.
 
-    Rows are drawn independently (repeated rows too), per grade, from a seeded random
-    stream; the same input files and seed give the same sample.
+    Rows are drawn independently (repeated rows too) by a hash of the seed, their file's name
+    and their place in it, so the same files and seed give the same sample however the files
+    are split over tasks. ``loans`` must come straight from Parquet files.
     """
-    pop = loans.where(F.col("grade").isin(*grades))
-    sample = pop.sampleBy("grade", {g: fraction for g in grades}, seed)
+    drawn = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    share = drawn.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    sample = loans.where(F.col("grade").isin(*grades) & (share < fraction))
     return sample.select("id", "grade", "loan_status", "funded_amnt", "vintage_year")

@@ -89,12 +89,12 @@ def status_as_of(feed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each loan's status as known at ``as_of``: its latest event already received then."""
     cut = _instant(as_of)
     known = feed.where((F.col("event_time") <= cut) & (F.col("received_at") <= cut))  # reaches the scan
-    return ev.latest_per_loan(ev.usable_events(known))
+    return ev.latest_per_loan(ev.usable(known))
 
 
-def status_history_scd(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+def status_history_scd(feed: DataFrame) -> DataFrame:
     """Validity intervals of every usable event, marking each loan's current status."""
-    events = ev.with_next_time(ev.usable_events(feed), hot_rows, feed)
+    events = ev.with_next_time(feed)
     return events.select(
         "event_id",
         "loan_id",
@@ -105,18 +105,18 @@ def status_history_scd(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFram
     )
 
 
-def transitions(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+def transitions(feed: DataFrame) -> DataFrame:
     """Status transitions between consecutive usable events of each loan."""
-    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed)
+    events = ev.with_previous_status(feed)
     moves = events.where(F.col("prev_status").isNotNull())
     return moves.groupBy(F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
 
-def roll_rate_matrix(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+def roll_rate_matrix(feed: DataFrame) -> DataFrame:
     """Transition counts and roll rates (share of all moves out of a status)."""
-    t = transitions(feed, hot_rows)
+    t = transitions(feed)
     t = t.withColumn("_out", F.sum("transitions").over(Window.partitionBy("from_status")))
     return t.select(
         "from_status", "to_status", "transitions", exact.pct("transitions", "_out").alias("roll_rate_pct")
@@ -124,7 +124,7 @@ def roll_rate_matrix(feed: DataFrame, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
 
 
 def monthly_status_snapshot(
-    feed: DataFrame, first_month: str = "2016-01", last_month: str = "2019-03", hot_rows: int = ev.HOT_ROWS
+    feed: DataFrame, first_month: str = "2016-01", last_month: str = "2019-03"
 ) -> DataFrame:
     """Month-end count of loans per status, rebuilt from the feed.
 
@@ -135,7 +135,7 @@ def monthly_status_snapshot(
     y0, m0 = map(int, first_month.split("-"))
     y1, m1 = map(int, last_month.split("-"))
     lo, hi = y0 * 12 + m0 - 1, y1 * 12 + m1 - 1
-    events = ev.with_next_time(ev.usable_events(feed), hot_rows, feed)
+    events = ev.with_next_time(feed)
     start = parsing.month_index(parsing.utc_month_start("event_time"))
     stop = F.coalesce(parsing.month_index(parsing.utc_month_start("next_time")) - 1, F.lit(hi))
     spans = events.select(
@@ -197,7 +197,7 @@ def status_upsert(book: DataFrame, feed: DataFrame) -> DataFrame:
     merge is a left join of the loan rows with one latest event per loan, so running it
     again with the same feed gives the same table.
     """
-    latest = ev.latest_per_loan(ev.usable_events(feed)).select(
+    latest = ev.latest_per_loan(ev.usable(feed)).select(
         F.col("loan_id").alias("id"),
         F.col("loan_status").alias("_status"),
         F.col("total_pymnt").alias("_paid"),
@@ -275,14 +275,14 @@ def loan_grades(book: DataFrame) -> DataFrame:
     )
 
 
-def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES) -> DataFrame:
     """Per grade: loans in the feed, loans that were ever delinquent, and the share of those
     that cured (moved from a delinquent status straight back to 'Current' at least once).
 
     Consecutive events come from the skew-safe previous-status operator; each loan folds to
     two flags by a partial aggregate before the join with its grade.
     """
-    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed)
+    events = ev.with_previous_status(feed)
     cured = rules.is_delinquent("prev_status") & (F.col("loan_status") == rules.CURED_STATUS)
     flags = events.groupBy("loan_id").agg(
         F.max(rules.is_delinquent("loan_status").cast("int")).alias("late"),
@@ -299,14 +299,14 @@ def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_
     ).orderBy("grade")
 
 
-def roll_rate_by_grade(book: DataFrame, feed: DataFrame, grades=rules.GRADES, hot_rows: int = ev.HOT_ROWS) -> DataFrame:
+def roll_rate_by_grade(book: DataFrame, feed: DataFrame, grades=rules.GRADES) -> DataFrame:
     """The roll-rate matrix per loan grade: transition counts between consecutive usable
     events and each move's share of all moves out of its status within the grade.
 
     Moves are counted per (loan, from, to) before the join with grades, so a loan with a
     long history brings at most one row per distinct move to the join.
     """
-    events = ev.with_previous_status(ev.usable_events(feed), hot_rows, feed).where(F.col("prev_status").isNotNull())
+    events = ev.with_previous_status(feed).where(F.col("prev_status").isNotNull())
     per_loan = events.groupBy(
         "loan_id", F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -319,7 +319,7 @@ def roll_rate_by_grade(book: DataFrame, feed: DataFrame, grades=rules.GRADES, ho
 
 
 def first_charge_off_month(feed: DataFrame) -> DataFrame:
-    co = ev.charge_off_events(feed)
+    co = ev.usable(feed).where(rules.charge_off_filter("loan_status"))  # copies don't change a minimum
     return co.groupBy("loan_id").agg(parsing.utc_month_start(F.min("event_time")).alias("co_month"))
 
 
@@ -351,9 +351,8 @@ def time_to_chargeoff(book: DataFrame, feed: DataFrame, grades=rules.GRADES) ->
 def vintage_seasoning_curve(book: DataFrame, feed: DataFrame, max_months: int = 120) -> DataFrame:
     """Cumulative charge-off rate of each issue year by months on book (0 to ``max_months``)."""
     loans = loans_with_issue_month(book).withColumn("vintage_year", F.year("issue_month"))
-    j = loans.join(first_charge_off_month(feed), "loan_id", "left")
-    per_year = j.groupBy("vintage_year").agg(F.count(F.lit(1)).alias("loans"))
-    co = j.where(F.col("co_month").isNotNull()).withColumn("months_on_book", _months_on_book())
+    per_year = loans.groupBy("vintage_year").agg(F.count(F.lit(1)).alias("loans"))
+    co = loans.join(first_charge_off_month(feed), "loan_id").withColumn("months_on_book", _months_on_book())
     co_counts = co.groupBy("vintage_year", "months_on_book").agg(F.count(F.lit(1)).alias("_c"))
     grid = per_year.select(
         "vintage_year", "loans", F.explode(F.sequence(F.lit(0), F.lit(max_months))).alias("months_on_book")

@@ -12,7 +12,7 @@ from creditlens.streaming.state import BatchState, run_until_caught_up, table_st
 
 
 def stream_book_clean(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Clean raw loan records as they land and append them to the clean table.
 
     Uses Spark's file sink, whose commit log makes the output exactly-once: a restart
@@ -42,7 +42,7 @@ def _add_totals(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def stream_grade_benchmark(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Keep the grade benchmark current while loan records arrive.
 
     Running per-grade totals (rows, charge-offs, sums and counts for the means) are the

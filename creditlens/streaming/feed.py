@@ -22,7 +22,7 @@ from creditlens.sources.buckets import BucketedTable
 from creditlens.streaming.state import BatchFolders, BatchState, run_until_caught_up, schema_ddl, table_stream
 
 
-def deduplicated_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def deduplicated_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                         watermark: str | None = None) -> DataFrame:
     """The feed as a stream of first-seen events (one row per event_id)."""
     stream = table_stream(spark, source, files_per_batch)
@@ -31,7 +31,7 @@ def deduplicated_stream(spark: SparkSession, source: str, files_per_batch: int =
     return stream.dropDuplicates(["event_id"])
 
 
-def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1,
+def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None,
                       watermark: str | None = None) -> DataFrame:
     """Stream the feed into an event table holding each event_id exactly once."""
     sink = BatchFolders(spark, root, schema_ddl(spark.read.parquet(source)))
@@ -45,7 +45,7 @@ def _latest(events: DataFrame) -> DataFrame:
 
 
 def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """A live table of each loan's latest status, upserted per micro-batch.
 
     The merge keeps, per loan, the event with the greatest (event_time, event_id), so a
@@ -65,7 +65,7 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
         if not touched:
             state.commit({}, batches=[batch_id])
             return
-        latest = _latest(ev.dedup_events(usable))
+        latest = _latest(usable)  # copies don't change a maximum
         current = state.read("status", touched)
         if current is not None:
             latest = ev.latest_per_loan(latest.unionByName(current))
@@ -79,7 +79,7 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
 
 
 def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Streaming count of charge-off events and loans per UTC event day.
 
     Late events (up to any delay) still count in their own day.  State: distinct
@@ -128,7 +128,7 @@ def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpo
 
 
 def stream_late_arrivals(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         files_per_batch: int = 1, max_delay_hours: float = 24) -> DataFrame:
+                         files_per_batch: int | None = None, max_delay_hours: float = 24) -> DataFrame:
     """Streaming monitor of feed lateness per UTC receive day.
 
     Per day: distinct events received, those over ``max_delay_hours`` late, and the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.sources import csv_delivery
-from creditlens.streaming.state import BatchFolders, run_until_caught_up
+from creditlens.streaming.state import BatchFolders, batch_limit, run_until_caught_up
 
 INGEST_SCHEMA = (
     "file_name string, id string, loan_amnt decimal(18,2), funded_amnt decimal(18,2), grade string, "
@@ -15,7 +15,7 @@ INGEST_SCHEMA = (
 
 
 def stream_file_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Ingest delivery files as they arrive in ``landing``, each exactly once.
 
     Each micro-batch holds whole new files (the file source never splits a file across
@@ -24,7 +24,7 @@ def stream_file_ingest(spark: SparkSession, landing: str, root: str, checkpoint:
     """
     table = BatchFolders(spark, root, INGEST_SCHEMA)
     stream = csv_delivery.tagged_lines(
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+        spark.readStream.options(**batch_limit(files_per_batch)).text(landing)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

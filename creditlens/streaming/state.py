@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens.sources import store
 
 
+# New files of about this size in all make one micro-batch.
+BATCH_BYTES = 64 << 30
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options that end a micro-batch: after some files, or by default after BATCH_BYTES."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
 class BatchState:
     """A state folder whose content changes once per committed micro-batch.
 
@@ -96,13 +105,13 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream of arriving files.
 
     A single-file table is streamed as its folder filtered to that file's name.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
     if store.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

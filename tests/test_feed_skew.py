@@ -1,10 +1,11 @@
-"""Consecutive-event jobs when loans are hot: the range-split path must give the same
-rows as the per-loan window."""
+"""Consecutive-event jobs where loans span several ranges: the result must be that of a
+window over each loan."""
 
 import contextlib
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditlens.operators import events as ev
@@ -12,11 +13,10 @@ from creditlens.plans import feed as f
 from creditlens.sources import tables
 from tests.oracle import compare
 
-# hot_rows=1 sends every loan through the range-split path.
 CASES = [
-    (lambda feed: f.status_history_scd(feed, hot_rows=1), f.STATUS_HISTORY_SCD_SQL),
-    (lambda feed: f.roll_rate_matrix(feed, hot_rows=1), f.ROLL_RATE_MATRIX_SQL),
-    (lambda feed: f.monthly_status_snapshot(feed, hot_rows=1), f.MONTHLY_STATUS_SNAPSHOT_SQL),
+    (lambda feed: f.status_history_scd(feed), f.STATUS_HISTORY_SCD_SQL),
+    (lambda feed: f.roll_rate_matrix(feed), f.ROLL_RATE_MATRIX_SQL),
+    (lambda feed: f.monthly_status_snapshot(feed), f.MONTHLY_STATUS_SNAPSHOT_SQL),
 ]
 
 
@@ -24,7 +24,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=["status_history_scd", "roll_rate_matrix", "monthly_status_snapshot"])
 def test_split_path_matches_reference_sql(spark, data_dir, sf, job, sql):
     base = f"{data_dir}/{sf}"
-    compare(job(tables.status_feed(spark, base)), base, sql)
+    with _many_small_ranges(spark):
+        compare(job(tables.status_feed(spark, base)), base, sql)
 
 
 def _made_up_feed(spark):
@@ -74,12 +75,15 @@ def _utc(t):
     return None if t is None else t.astimezone(dt.timezone.utc)
 
 
-@pytest.mark.parametrize("hot_rows", [1, 50, 10**9])
-def test_neighbours_of_a_hot_loan(spark, hot_rows):
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_neighbours_of_a_hot_loan(spark, copies):
     rows, feed = _made_up_feed(spark)
+    for _ in range(copies):
+        feed = feed.unionAll(_made_up_feed(spark)[1])
     with _many_small_ranges(spark):
-        nxt = ev.neighbour(feed, "event_time", 1, "next_time", hot_rows, range_rows=25)
-        prv = ev.neighbour(feed, "loan_status", -1, "prev_status", hot_rows, range_rows=25)
+        nxt = ev.neighbour(feed, "event_time", 1, "next_time")
+        prv = ev.neighbour(feed, "loan_status", -1, "prev_status")
+        assert nxt.count() == prv.count() == len(rows)
         got_next = {r.event_id: _utc(r.next_time) for r in nxt.collect()}
         got_prev = {r.event_id: r.prev_status for r in prv.collect()}
     expect_next = {k: _utc(v[2] if v else None) for k, v in _brute_force(rows, 1).items()}
@@ -101,8 +105,9 @@ def test_hot_loan_spans_several_ranges(spark):
 def test_cure_rate_split_path_matches_reference_sql(spark, data_dir, sf):
     base = f"{data_dir}/{sf}"
     book, feed = tables.loan_book(spark, base), tables.status_feed(spark, base)
-    compare(f.status_cure_rate(book, feed, hot_rows=1), base, f.STATUS_CURE_RATE_SQL)
-    compare(f.roll_rate_by_grade(book, feed, hot_rows=1), base, f.ROLL_RATE_BY_GRADE_SQL)
+    with _many_small_ranges(spark):
+        compare(f.status_cure_rate(book, feed), base, f.STATUS_CURE_RATE_SQL)
+        compare(f.roll_rate_by_grade(book, feed), base, f.ROLL_RATE_BY_GRADE_SQL)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -110,8 +115,9 @@ def test_split_path_with_many_ranges_equals_the_window(spark, data_dir, sf):
     events = ev.usable_events(tables.status_feed(spark, f"{data_dir}/{sf}"))
     with _many_small_ranges(spark):
         for column, step, alias in (("event_time", 1, "next_time"), ("loan_status", -1, "prev_status")):
-            split = ev.neighbour(events, column, step, alias, hot_rows=1, range_rows=500)
-            plain = ev.neighbour(events, column, step, alias, hot_rows=10**12)
+            split = ev.neighbour(events, column, step, alias)
+            loan = Window.partitionBy("loan_id").orderBy("event_time", "event_id")
+            plain = events.withColumn(alias, (F.lead if step == 1 else F.lag)(column).over(loan))
             got = {r.event_id: r[alias] for r in split.select("event_id", alias).collect()}
             want = {r.event_id: r[alias] for r in plain.select("event_id", alias).collect()}
             assert len(got) == events.count() and got == want

@@ -141,3 +141,16 @@ def test_stratified_sample_bounds_and_reproducible(spark, data_dir):
         if grade in ("A", "B", "C", "D", "E", "F", "G"):
             k = sizes.get(grade, 0)
             assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    drawn = []
+    for size in ("128m", "64k"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            loans = clean_loans(tables.loan_book(spark, f"{data_dir}/sf0.01"))
+            drawn.append(sorted(map(str, approx.stratified_loan_sample(loans, 0.1).collect())))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert drawn[0] == drawn[1] and 700 < len(drawn[0]) < 1300
