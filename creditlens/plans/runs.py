@@ -79,7 +79,8 @@ def clean_table_store(raw: DataFrame, path: str) -> DataFrame:
     ``vintage_year`` reads only the matching partition folders.
     """
     spark = raw.sparkSession
-    store.replace_table(clean_plan.clean_loans(raw), path, partition_by="vintage_year")
+    loans = clean_plan.clean_loans(raw).hint("rebalance", F.col("vintage_year"))  # few files per year, large years split
+    store.replace_table(loans, path, partition_by="vintage_year")
     return read_clean_table(spark, path)
 
 
