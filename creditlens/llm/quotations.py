@@ -46,18 +46,19 @@ def dissect(text: str) -> tuple[str, list[int], list[int]]:
     """A message's own words, the keys it can be quoted by and the keys of what it quotes, surest first.
 
     The surest key joins a text with the one it answers, so that replies to messages with equal
-    words are told apart; then come whole texts and single passages.
+    words are told apart; then come whole texts and single passages. Text quoted at deeper levels
+    follows level by level: it counts where nothing nearer is found.
     """
-    passages = levels(text)
-    at = ["\n\n".join(x for level, x in passages if level == k) for k in range(3)]
-    keys = []
-    for level in (0, 1):
-        if not at[level]:
-            keys.append([])
-            continue
-        single = [x for k, x in passages if k == level]
-        keys.append(list(dict.fromkeys([passage_key(at[level], at[level + 1]), passage_key(at[level]), *map(passage_key, single)])))
-    return at[0], keys[0], keys[1]
+    found: dict[int, list[str]] = {}
+    for level, passage in levels(text):
+        found.setdefault(level, []).append(passage)
+    at = {level: "\n\n".join(passages) for level, passages in found.items()}
+    keys = {
+        level: [passage_key(at[level], at.get(level + 1, "")), passage_key(at[level]), *map(passage_key, passages)]
+        for level, passages in found.items()
+    }
+    quoted = [key for level in sorted(keys) if level for key in keys[level]]
+    return at.get(0, ""), list(dict.fromkeys(keys.get(0, []))), list(dict.fromkeys(quoted))
 
 
 def _latest_before(marks: DataFrame) -> DataFrame:
@@ -112,8 +113,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns one row per message: conversation_id (the smallest message_id in it), position
     (from 0; replies always follow what they answer), message_id, reply_to (null for the
     first), role and text without its quotes. A message that quotes several others answers
-    the one behind its surest key; of originals with equal words the latest before the reply
-    counts. Messages whose quotes can't be found start a conversation. A null text is
+    the one behind its surest key, at the nearest quote level that can be found; of originals
+    with equal words the latest before the reply counts. Messages whose quotes can't be found
+    start a conversation. A null text is
     empty. Rows without a message_id are left out; repeated ids count as one message each.
     """
     kind = pa.struct([("own", pa.string()), ("keys", pa.list_(pa.int64())), ("quoted", pa.list_(pa.int64()))])

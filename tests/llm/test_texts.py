@@ -98,6 +98,15 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_replies_link_to_the_nearest_quoted_message_that_exists(spark):
+    messages = [  # made-up mail: the nearest quoted text is unknown, left out or blank
+        (1, "a", "first words"), (2, "b", "> first words\n\nsecond words"), (3, "c", ">> second words\n> never sent\n\nthird"),
+        (4, "d", "> > > first words\n> > second words\n\nfourth"), (5, "e", ">>> first words\n>> never sent\n> \n\nfifth"),
+    ]
+    threads = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, role string, text string"))
+    assert {x.message_id: (x.conversation_id, x.reply_to) for x in threads.collect()} == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 2), 5: (1, 1)}
+
+
 def test_long_conversations_keep_together(spark):
     def mail(i, length):  # made-up mail: each message quotes the one before it
         return f"> note {i - 1}\nnote {i}" if i % length else f"note {i}"
