@@ -1,8 +1,11 @@
-"""Streaming ingest of CSV delivery files landing in a folder."""
+"""Streaming ingest of CSV deliveries landing in a folder, as text files or as a table of their lines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.sources import csv_delivery
 from creditlens.streaming.state import BatchFolders, batch_limit, run_until_caught_up
@@ -14,6 +17,9 @@ INGEST_SCHEMA = (
 )
 
 
+LINE_SCHEMA = "file_name string, line_no long, line string"
+
+
 def stream_file_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Ingest delivery files as they arrive in ``landing``, each exactly once.
@@ -22,14 +28,37 @@ def stream_file_ingest(spark: SparkSession, landing: str, root: str, checkpoint:
     batches); its lines are numbered, assembled into records, bound to each file's own
     header and appended to the typed loan table.  Returns the table.
     """
-    table = BatchFolders(spark, root, INGEST_SCHEMA)
     stream = csv_delivery.tagged_lines(
         spark.readStream.options(**batch_limit(files_per_batch)).text(landing)
     )
+    return _ingest(stream, csv_delivery.number_lines, root, checkpoint)
+
+
+def land_lines(lines: DataFrame, landing: str) -> None:
+    """Add whole deliveries (file_name, line_no, line) to the folder that ``stream_line_ingest`` reads.
+
+    Rows are range-partitioned, so a delivery of any size is written by many tasks.
+    """
+    rows = lines.select("file_name", F.col("line_no").cast("long").alias("line_no"), "line")
+    rows.repartitionByRange("file_name", "line_no").write.mode("append").parquet(landing)
+
+
+def stream_line_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str) -> DataFrame:
+    """Like ``stream_file_ingest``, for deliveries landed by ``land_lines``.
+
+    A delivery may be spread over several files of the folder, so everything that has
+    landed since the last run makes one micro-batch, which keeps deliveries whole.  Call it
+    between landings, not during one.
+    """
+    stream = spark.readStream.schema(LINE_SCHEMA).parquet(landing)
+    return _ingest(stream, lambda lines: lines, root, checkpoint)
+
+
+def _ingest(stream: DataFrame, numbered: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> DataFrame:
+    table = BatchFolders(stream.sparkSession, root, INGEST_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_delivery.number_lines(batch)
-        table.append(batch_id, csv_delivery.parse_delivery_lines(lines))
+        table.append(batch_id, csv_delivery.parse_delivery_lines(numbered(batch)))
 
     run_until_caught_up(stream, handle, checkpoint)
     return table.table()

@@ -9,9 +9,11 @@ import pytest
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import feed as feed_plan
 from creditlens.plans import reports
+from creditlens.plans.ingest import csv_ingest
 from creditlens.sources import tables
 from creditlens.streaming import book as sbook
 from creditlens.streaming import feed as sfeed
+from creditlens.streaming import files as sfiles
 
 
 def _split(src: str, folder: str, rows_per_file: int) -> list[str]:
@@ -92,3 +94,32 @@ def test_book_streams(spark, data_dir, scratch_dir):
     assert _rows(cleaned) == _rows(clean_plan.clean_loans(raw))
     bench = sbook.stream_grade_benchmark(spark, landing, os.path.join(scratch_dir, "gb"), os.path.join(scratch_dir, "c2"))
     assert bench.collect() == reports.grade_benchmark(clean_plan.clean_loans(raw)).collect()
+
+
+@pytest.fixture
+def deliveries(spark, data_dir):
+    lines = tables.loan_files(spark, f"{data_dir}/odd").select("file_name", "line_no", "line")
+    return [lines, lines.selectExpr("concat('next-', file_name) as file_name", "line_no", "line")]
+
+
+def test_landed_lines_are_ingested_once_and_whole(spark, deliveries, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # spreads each delivery over several files
+    try:
+        for n in (1, 2):
+            sfiles.land_lines(deliveries[n - 1], f"{scratch_dir}/landing")
+            for _ in range(2):
+                out = sfiles.stream_line_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+            assert len([x for x in os.listdir(f"{scratch_dir}/landing") if x.endswith(".parquet")]) > 2 * n
+            assert _rows(out) == sorted(row for x in deliveries[:n] for row in _rows(csv_ingest(x)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_text_files_are_ingested_like_their_lines(spark, deliveries, scratch_dir):
+    os.makedirs(f"{scratch_dir}/landing")
+    for lines in deliveries:
+        rows = lines.orderBy("line_no").collect()
+        with open(f"{scratch_dir}/landing/{rows[0].file_name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(x.line for x in rows) + "\n")
+    out = sfiles.stream_file_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt", files_per_batch=1)
+    assert _rows(out) == sorted(row for x in deliveries for row in _rows(csv_ingest(x)))
