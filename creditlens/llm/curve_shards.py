@@ -83,5 +83,8 @@ def shard_by_curve(df: DataFrame, columns: list[str], shards: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Save sharded rows as Parquet in the new ``folder``, one subfolder per shard, rows in slot order."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Save sharded rows as Parquet in the new ``folder``, one subfolder per shard, each file's rows in slot order.
+
+    ``shard_by_curve`` returns rows in runs of the curve already, so they are not shuffled again.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(folder)

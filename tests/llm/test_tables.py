@@ -7,7 +7,7 @@ from base64 import b32encode
 
 import numpy as np
 
-from creditlens.llm import curve_shards, topk_search, warc_archive
+from creditlens.llm import curve_shards, jobs, topk_search, warc_archive
 
 
 def test_top_k_equals_scoring_everything(spark):
@@ -62,3 +62,11 @@ def test_shards_are_even_and_narrow(spark, scratch_dir):
     curve_shards.write_shards(sharded, f"{scratch_dir}/shards")
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 1300
     assert curve_shards.shard_by_curve(df.limit(0), ["lang", "size"], 16).count() == 0
+
+
+def test_shard_job_reads_back_the_files_it_wrote(spark, scratch_dir):
+    rows = [(i, "en", f"s{i % 7}", i, None if i == 5 else f"text {i}") for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, lang string, source string, n_chars long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = jobs.metadata_shards(spark, scratch_dir)
+    assert all("/shard=" in x for x in found.inputFiles())
+    assert sorted(x.doc_id for x in found.collect()) == list(range(100)) and len({(x.shard, x.slot) for x in found.collect()}) == 100
