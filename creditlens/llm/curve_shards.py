@@ -7,13 +7,15 @@ columns can skip most files by their statistics.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from creditlens.llm.workspace import with_position
+from creditlens.llm.workspace import with_position, written
 
 
 def hilbert_index(axes: list[np.ndarray], bits: int) -> np.ndarray:
@@ -39,32 +41,57 @@ def hilbert_index(axes: list[np.ndarray], bits: int) -> np.ndarray:
 
 
 def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order; texts go by their first six bytes."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    if isinstance(kind, NumericType):
+    """A number, date or time column as a number that keeps its order."""
+    if isinstance(df.schema[name].dataType, NumericType):
         return F.col(name).cast("double")
     return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
 
 
+def _text_cuts(df: DataFrame, name: str, steps: int) -> list[bytes]:
+    """The whole texts at which a column is cut into at most ``steps`` steps of about equal row counts, in order.
+
+    Distinct values are counted and summed up in their order over range partitions; only
+    the cuts reach the driver.
+    """
+    texts = df.select(F.encode(name, "UTF-8").alias("text")).where("text is not null")
+    counts = texts.groupBy("text").agg(F.count("*").alias("n")).repartitionByRange("text")
+    counts = written(counts.select("text", "n", F.spark_partition_id().alias("part")), "distinct-texts")
+    # One row per partition: bounded by the number of partitions, whatever the data.
+    bases = counts.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("base"), F.sum("rows").over(Window.partitionBy()).alias("total")
+    )
+    upto = F.col("base") + F.sum("n").over(Window.partitionBy("part").orderBy("text"))
+    summed = counts.join(F.broadcast(bases), "part").withColumn("upto", upto)
+    passed = F.expr(f"least({steps - 1}, upto * {steps} div total) > (upto - n) * {steps} div total")
+    return sorted(bytes(x.text) for x in summed.where(passed).select("text").collect())
+
+
 def curve_index(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
     """Hilbert index of each row over its quantised columns (numbers, texts, dates or times; nulls lowest).
 
-    Every column is cut at quantiles into at most 2**bits steps. One aggregation finds the
-    cuts, and only they reach the driver.
+    Every column is cut at quantiles into at most 2**bits steps. Aggregations find the
+    cuts, and only they reach the driver. Texts are compared whole, byte by byte.
     """
-    keys = [_number(df, x) for x in columns]
+    texts = {x: _text_cuts(df, x, 2**bits) for x in columns if isinstance(df.schema[x].dataType, StringType)}
+    keys = {x: F.encode(x, "UTF-8") if x in texts else _number(df, x) for x in columns}
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    found = df.agg(*(F.percentile_approx(x, shares, 10_000).alias(f"cuts{i}") for i, x in enumerate(keys))).first()
-    cuts = [np.unique(np.array(x or [], float)) for x in found]
+    numbers = [x for x in columns if x not in texts]
+    found = df.agg(*(F.percentile_approx(keys[x], shares, 10_000) for x in numbers)).first() if numbers else ()
+    cuts = texts | {x: np.unique(np.array(y or [], float)) for x, y in zip(numbers, found)}
+    cuts = [cuts[x] for x in columns]
+
+    def steps(cut: list[bytes] | np.ndarray, values: pa.Array) -> np.ndarray:
+        if isinstance(cut, np.ndarray):
+            return np.searchsorted(cut, values.fill_null(-np.inf).to_numpy(zero_copy_only=False), "right")
+        coded = values.dictionary_encode()
+        places = np.array([*(bisect_right(cut, x) for x in coded.dictionary.to_pylist()), 0])  # the last is for nulls
+        return places[coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)]
 
     @F.arrow_udf("long")
     def index(*values: pa.Array) -> pa.Array:
-        steps = [np.searchsorted(c, x.fill_null(-np.inf).to_numpy(zero_copy_only=False), "right") for c, x in zip(cuts, values)]
-        return pa.array(hilbert_index(steps, bits))
+        return pa.array(hilbert_index([steps(c, x) for c, x in zip(cuts, values)], bits))
 
-    return index(*keys)
+    return index(*keys.values())
 
 
 def shard_by_curve(df: DataFrame, columns: list[str], shards: int) -> DataFrame:

@@ -64,6 +64,21 @@ def test_shards_are_even_and_narrow(spark, scratch_dir):
     assert curve_shards.shard_by_curve(df.limit(0), ["lang", "size"], 16).count() == 0
 
 
+def test_texts_with_equal_beginnings_are_told_apart(spark):
+    rng = random.Random(4)
+    rows = [(f"https://host{rng.randrange(40):02d}/ü", rng.randrange(1000)) for _ in range(2000)] + [(None, 1)]
+    sharded = curve_shards.shard_by_curve(spark.createDataFrame(rows, "url string, size int"), ["url", "size"], 16).collect()
+    assert len(sharded) == 2001
+    assert np.mean([len({x.url for x in sharded if x.shard == i}) for i in range(16)]) < 20
+
+
+def test_text_cuts_are_quantiles(spark):
+    texts = ["source-a"] * 60 + ["source-b"] * 20 + ["source-c"] * 19 + ["source-d"]
+    df = spark.createDataFrame([(x,) for x in [*texts, None]], "name string")
+    assert curve_shards._text_cuts(df, "name", 4) == [b"source-a", b"source-b"]
+    assert curve_shards._text_cuts(df.where("name is null"), "name", 4) == []
+
+
 def test_shard_job_reads_back_the_files_it_wrote(spark, scratch_dir):
     rows = [(i, "en", f"s{i % 7}", i, None if i == 5 else f"text {i}") for i in range(100)]
     spark.createDataFrame(rows, "doc_id long, lang string, source string, n_chars long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
