@@ -92,15 +92,15 @@ class Stock:
             return None
         if pair := self._pair((length,), gap):
             return pair
-        for _ in range(2):  # the index of pairs may name lengths used up meanwhile: then once more with a fresh one
+        for most in (8, self.capacity):  # the index of pairs may name lengths used up meanwhile: then all of a fresh one
             firsts, tried = (self.pairs >> length) & self.single & ((1 << gap) - 1), 0
-            while firsts and tried < 8:
+            while firsts and tried < most:
                 x = firsts.bit_length() - 1
                 if self.times((length, x)) and (pair := self._pair((length, x), gap - x)):
                     return x, *pair
                 firsts ^= 1 << x
                 tried += 1
-            if not firsts and not tried:
+            if not firsts:
                 return None
             self._index_pairs()
         return None

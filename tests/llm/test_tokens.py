@@ -73,6 +73,12 @@ def test_plan_takes_exact_complements():
     assert sum((held[x] * times for held, times in plan for x in held), 0) == sum(counts.values())
 
 
+def test_complements_are_found_behind_many_that_need_a_second_piece():
+    halves = [200, 201, 203, 204, 209, 210, 212, 213]
+    lengths = [2000, *halves, *(2096 - 2 * x for x in halves), 1000, 701, 395]
+    assert packing.Stock(dict.fromkeys(lengths, 1), 4096).complement(2000) == (1000, 701, 395)
+
+
 def test_packing_keeps_repeated_rows_and_empty_tables(spark):
     rows = spark.range(1000).select(F.lit(1).alias("doc_id"), F.lit(30).cast("long").alias("length"))
     assert packing.pack(rows, 90).groupBy("sequence_id").count().where("count = 3").count() == 333
