@@ -142,6 +142,12 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def _rooted(classes: DataFrame, distance: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` of their group, a fingerprint too."""
+    linked = connected(links(classes, distance)).withColumnRenamed("node", "fingerprint")
+    return classes.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Fingerprint and duplicate group of every document (doc_id, text; other columns are ignored).
 
@@ -152,11 +158,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     any other id has a null component_id.
     """
     prints = written(docs.select("doc_id", fingerprints("text", shingle).alias("fingerprint")), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = (
-        classes.join(connected(links(classes, distance)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    groups = _rooted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), distance)
     named = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(groups.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
@@ -164,9 +166,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group, the one with the smallest doc_id.
+    """``docs`` with exactly one row left of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows without a doc_id can't be told apart and stay; so do all rows that share a kept doc_id.
+    Rows that share this doc_id, or groups without any, keep one row too: rows are told apart
+    by a number of their own, which is written with them.
     """
-    found = near_duplicates(docs, shingle, distance)
-    return docs.join(found.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = written(
+        docs.select(
+            F.struct(*docs.columns).alias("doc"), fingerprints("text", shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("row")
+        ),
+        "numbered",
+    )
+    best = F.min(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row"))
+    groups = _rooted(rows.groupBy("fingerprint").agg(best.alias("first")), distance)
+    kept = groups.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

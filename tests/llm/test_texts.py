@@ -38,6 +38,12 @@ def test_groups_equal_all_pairs_within_the_distance(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "e f g h"), (None, "e f g h"), (0, "i j k l"), (2, "i j k l"), (2, "m n o p")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda x: x[1]) == [(1, "a b c d"), (None, "e f g h"), (0, "i j k l"), (2, "m n o p")]
+
+
 def _slow_overlap(text, items, window):
     def split(x):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or ""))
