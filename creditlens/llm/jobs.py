@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import contamination, curve_shards, packing, quality, simhash, token_files, topk_search, warc_archive
+from creditlens.llm import contamination, curve_shards, lexical_search, main_text, packing, quality, simhash, token_files, topk_search, warc_archive
 from creditlens.llm.encoding import vocabulary_path
 from creditlens.llm.token_counts import count_tokens
 from creditlens.llm.workspace import new_folder
@@ -94,3 +94,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "overlap.items"), 256).alias("items_sha256"),
         contamination.contaminated().alias("contaminated"),
     )
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the terms of every benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, found where the pages of its host keep theirs."""
+    found = main_text.extract(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
