@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans import clean as _clean
 from creditlens.plans import approx as _approx
+from creditlens.plans import cashflow as _cashflow
 from creditlens.plans import feed as _feed
 from creditlens.plans import ingest as _ingest
+from creditlens.plans import intake as _intake
 from creditlens.plans import models as _models
 from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
 from creditlens.plans import runs as _runs
 from creditlens.plans import segments as _seg
+from creditlens.plans import validation as _validation
 from creditlens.sources import store as _store
 from creditlens.streaming import book as _sbook
 from creditlens.streaming import feed as _sfeed
@@ -386,6 +389,12 @@ def portfolio_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return _runs.portfolio_reports_run(raw, root)
 
 
+def delivery_intake_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks the delivery files' control totals, loads those that pass and writes the six reports; one row per file."""
+    lines = _tables.loan_files(spark, base_dir)
+    return _intake.delivery_intake_run(lines, _store.job_dir(spark, "delivery_intake_run", base_dir, _store.content_tag(lines)))
+
+
 def clean_table_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the clean table partitioned by issue year and reads it back."""
     path = _store.job_dir(spark, "clean_table_store", base_dir) + "/clean_loans"
@@ -467,6 +476,21 @@ def default_score_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     return _models.default_score_by_grade(loans, coef, scores)
 
 
+def default_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Walk-forward test of the default model, one row per issue year."""
+    return _validation.default_model_backtest(_loans(spark, base_dir))
+
+
+def score_discrimination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each risk measure separates charged-off from repaid loans."""
+    return _validation.score_discrimination(_loans(spark, base_dir))
+
+
+def cashflow_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Principal and interest still due on current loans per month."""
+    return _cashflow.cashflow_forecast(_tables.loan_book(spark, base_dir))
+
+
 def borrower_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-means risk segments on credit score, DTI and interest rate."""
     return _models.borrower_segments(_loans(spark, base_dir))

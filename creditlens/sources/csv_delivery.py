@@ -15,7 +15,7 @@ Record numbers are the running count of record ends, computed the same way.  Lin
 then grouped per record (a record is a few lines), parsed with Spark's ``from_csv`` and
 bound to the columns of their own file's header by name.  Files may order their
 columns differently and add extra ones; a file lacking one of the twelve required
-columns stops the load with an error naming it.
+columns, or holding a quote that is never closed, stops the load with an error naming it.
 """
 
 from __future__ import annotations
@@ -110,29 +110,49 @@ def typed_value(name: str, raw: Column) -> Column:
     return raw.try_cast(kind)
 
 
-def parse_delivery_lines(lines: DataFrame) -> DataFrame:
-    """Typed loan rows from delivery-file lines, bound to each file's header by name.
+def check_quotes(lines: DataFrame) -> None:
+    """Raise naming (up to 20) files in which a quoted field is never closed.
 
-    Every record but the header gives one row, footer lines included (they fill only
-    the first column); nothing is deduplicated.  ``file_name`` is kept.
+    Such a field would take in the rest of its file as one record. Only a count per file is needed,
+    so no lines are gathered to find out.
+    """
+    odd = lines.groupBy("file_name").agg(F.sum(_quotes(F.col("line"))).alias("_q")).where("_q % 2 = 1")
+    files = [r["file_name"] for r in odd.orderBy("file_name").limit(20).collect()]
+    if files:
+        raise ValueError(f"delivery file(s) {', '.join(files)} hold a quoted field that is never closed")
 
-    The assembled records feed three actions (header width, header check, the rows), so
-    they are checkpointed once rather than assembled three times.
+
+def read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers (file_name, names) and all other records (file_name, names, fields) of delivery-file lines.
+
+    The assembled records feed several actions (header width, header check, the rows), so
+    they are checkpointed once rather than assembled each time.
     """
+    check_quotes(lines)
     records = store.checkpointed(assemble_records(lines))
-    width = _width(records)
-    parsed = records.withColumn("_f", _fields(F.col("text"), width))
-    headers = parsed.where(F.col("record_no") == 0).select(
-        "file_name", F.transform("_f", lambda x: F.trim(x)).alias("names")
-    )
+    parsed = records.withColumn("fields", _fields(F.col("text"), _width(records)))
+    headers = parsed.where(F.col("record_no") == 0).select("file_name", F.transform("fields", lambda x: F.trim(x)).alias("names"))
     check_headers(headers)
-    data = parsed.where(F.col("record_no") > 0).join(headers, "file_name")
+    return headers, parsed.where(F.col("record_no") > 0).select("file_name", "fields").join(headers, "file_name")
+
+
+def loan_columns() -> list[Column]:
+    """The typed loan columns of records from :func:`read_records`, each found by its name in the file's header."""
     cols = []
     for name in REQUIRED_LOAN_COLUMNS:
         pos = F.array_position("names", F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.element_at("_f", pos))
-        cols.append(typed_value(name, raw).alias(name))
-    return data.select("file_name", *cols)
+        cols.append(typed_value(name, F.when(pos > 0, F.element_at("fields", pos))).alias(name))
+    return cols
+
+
+def parse_delivery_lines(lines: DataFrame) -> DataFrame:
+    """Typed loan rows from delivery-file lines, bound to each file's header by name.
+
+    Every record but the header gives one row, footer lines included (they fill only
+    the first column); nothing is deduplicated.  ``file_name`` is kept.
+    """
+    _, records = read_records(lines)
+    return records.select("file_name", *loan_columns())
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
