@@ -418,12 +418,11 @@ def loan_book_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the loan book, one load year per batch, into the current-loan table."""
     raw = _tables.loan_book(spark, base_dir)
     table = _runs.LoanBookUpsert(spark, _store.job_dir(spark, "loan_book_upsert", base_dir))
-    years: dict[str, dict[str, int]] = {}
-    for month, records in _runs.load_months(raw).items():
-        years.setdefault(month[:4], {})[month] = records
-    for year, months in years.items():
-        # A year that has gained records since is merged again, which changes nothing for those already in.
-        table.merge(raw.where(_runs.in_months("loaded_at", months)), name=f"loaded-{year}:{sum(months.values())}")
+    years: dict[str, list[str]] = {}
+    for month in _runs.load_months(raw):
+        years.setdefault(month[:4], []).append(month)
+    for months in years.values():
+        table.merge(raw.where(_runs.in_months("loaded_at", months)))
     return table.table()
 
 

@@ -251,28 +251,25 @@ def grade_benchmark_drift(book: DataFrame, feed: DataFrame, grades=rules.GRADES)
 def loans_with_issue_month(book: DataFrame, with_grade: bool = False) -> DataFrame:
     """One row per distinct loan id having a parsed issue month (the earliest of its rows).
 
-    With ``with_grade``, the grade of the loan's earliest-loaded row is added (ties go to
-    the smallest grade text).
+    With ``with_grade``, the grade of the loan's earliest-loaded row is added, whether or not that
+    row has an issue month (on a loaded_at tie a non-null grade first, then the smallest text).
     """
-    rows = book.where(F.col("id").isNotNull()).withColumn("im", parsing.issue_month("issue_d"))
-    rows = rows.where(F.col("im").isNotNull())
-    aggs = [F.min("im").alias("issue_month")]
+    aggs = [F.min(parsing.issue_month("issue_d")).alias("issue_month")]
     if with_grade:
-        aggs.append(
-            F.min(F.struct("loaded_at", F.col("grade").isNull().alias("_g_null"), "grade")).getField("grade").alias(
-                "grade"
-            )
-        )
-    return rows.groupBy(F.col("id").alias("loan_id")).agg(*aggs)
+        aggs.append(_first_grade())
+    loans = book.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("loan_id")).agg(*aggs)
+    return loans.where(F.col("issue_month").isNotNull())
+
+
+def _first_grade() -> F.Column:
+    first = F.min(F.struct("loaded_at", F.col("grade").isNull().alias("_g_null"), "grade"))
+    return first.getField("grade").alias("grade")
 
 
 def loan_grades(book: DataFrame) -> DataFrame:
     """One row per distinct loan id with the grade of its earliest-loaded row (on a
     loaded_at tie a non-null grade first, then the smallest text)."""
-    first = F.min(F.struct("loaded_at", F.col("grade").isNull().alias("_g_null"), "grade"))
-    return book.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("loan_id")).agg(
-        first.getField("grade").alias("grade")
-    )
+    return book.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("loan_id")).agg(_first_grade())
 
 
 def status_cure_rate(book: DataFrame, feed: DataFrame, grades=rules.GRADES) -> DataFrame:
@@ -525,7 +522,7 @@ _LOANS = f"""
 , loans AS (
   SELECT id AS loan_id, min(im) AS issue_month,
          arg_min_null(grade, (loaded_at, grade IS NULL, grade)) AS grade
-  FROM rows WHERE im IS NOT NULL GROUP BY id
+  FROM rows GROUP BY id HAVING min(im) IS NOT NULL
 )
 , co AS (
   SELECT loan_id, date_trunc('month', {sq.utc('min(event_time)')})::DATE AS co_month FROM u

@@ -20,7 +20,8 @@ from creditlens.operators import segments as seg
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import reports
 from creditlens.sources import store
-from creditlens.sources.buckets import BucketedTable
+from creditlens.sources.partitions import PART, KeyedTable, append_new, named_partitions, read_partitions
+from creditlens.sources.tables import RAW_LOAN_TYPES
 from creditlens.sources.versioned import VersionedTable
 
 # The six risk reports with their default settings, in report order.
@@ -143,18 +144,20 @@ def in_months(col: str, months) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def load_months(raw: DataFrame) -> dict[str, int]:
-    """Records per UTC load month ('YYYY-MM') of the loan table, oldest first."""
+def load_months(raw: DataFrame) -> dict[str, str]:
+    """UTC load months ('YYYY-MM') of the loan table, oldest first, with a mark that changes with what the trend reads of them."""
     m = parsing.month_key(parsing.utc_month_start("loaded_at"))
-    return {r[0]: r[1] for r in raw.groupBy(m.alias("m")).count().orderBy("m").collect()}
+    content = F.pmod(F.xxhash64(F.col("id").isNull(), "loan_status", "issue_d"), F.lit(1 << 31))
+    months = raw.groupBy(m.alias("m")).agg(F.count(F.lit(1)).alias("n"), F.sum(content).alias("h")).orderBy("m")
+    return {r.m: f"{r.n}-{r.h}" for r in months.collect()}
 
 
 class IncrementalMonthlyTrend:
     """Per-issue-month totals kept as state and refreshed one load month at a time.
 
     Each load month's records are cleaned and counted per issue month; the commit records
-    which load months are in and how many records each had.  A month that has gained
-    records since is counted again and replaces its earlier totals.  Late records add to
+    which load months are in and a mark of their records.  A month whose records have
+    changed since is counted again and replaces its earlier totals.  Late records add to
     the months they were issued in.  The report is computed from the stored totals only.
     """
 
@@ -168,8 +171,8 @@ class IncrementalMonthlyTrend:
         ``max_batches`` limits how many months one call applies (one commit per call).
         """
         done = set(self.state.batches)
-        records = load_months(raw)
-        pending = [m for m, n in records.items() if f"{m}:{n}" not in done][: max_batches if max_batches else None]
+        marks = load_months(raw)
+        pending = [m for m, mark in marks.items() if f"{m}:{mark}" not in done][: max_batches if max_batches else None]
         if not pending:
             return []
         batch = clean_plan.parsed_loans(raw.where(in_months("loaded_at", pending)))
@@ -179,7 +182,7 @@ class IncrementalMonthlyTrend:
         current = self.state.current()
         if current is not None:
             totals = totals.unionByName(current.where(~F.col("load_month").isin(pending)))
-        self.state.commit({"data": totals.coalesce(1)}, batches=[f"{m}:{records[m]}" for m in pending])
+        self.state.commit({"data": totals.coalesce(1)}, batches=[f"{m}:{marks[m]}" for m in pending])
         return pending
 
     def report(self, window: int = 3) -> DataFrame:
@@ -225,53 +228,35 @@ class LoanBookUpsert:
     ``total_pymnt`` (null lowest), then the greatest ``loan_status`` (null lowest).
     The choice is a ``max`` over a struct, so merging is associative, commutative and
     idempotent: the result does not depend on batch order or size, and a repeated batch
-    changes nothing.  Distinct record fingerprints are kept beside the table to count
-    versions per id.
-
-    Both parts are hash-bucketed by id; a merge reads and rewrites only the buckets its
-    batch's ids land in.  Fingerprints are written range-partitioned on (bucket, id,
-    fingerprint), so an id with very many versions is still written by several tasks.
+    changes nothing.  Fingerprints of distinct records are kept beside the table to count
+    versions per id.  A merge reads and writes only the partitions of its batch's ids.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.state = BucketedTable(spark, root, buckets)
+    SEEN_SCHEMA = f"id string, fp string, {PART} int"
 
-    def merge(self, batch: DataFrame, name: str | None = None) -> None:
-        if name is not None and name in self.state.batches:
-            return
-        rows = batch.where(F.col("id").isNotNull())
-        seen = rows.select("id", _fingerprint(batch).alias("fp"))
-        keys = {"current": ["id"], "seen": ["id"]}
-        touched = self.state.touched(rows.select("id"), keys)
-        if not touched["current"]:
-            self.state.commit({}, batches=[name] if name else [])
-            return
+    def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
+        self.spark, self.seen_path = spark, f"{root}/seen"
+        kinds = {**RAW_LOAN_TYPES, "loaded_at": "timestamp"}
+        self.current = KeyedTable(spark, f"{root}/current", ", ".join(f"{c} {kinds[c]}" for c in UPSERT_OUTPUT), "id", parts)
+
+    @staticmethod
+    def _latest(records: DataFrame) -> DataFrame:
         order = ["loaded_at", "total_pymnt", "loan_status"]
-        rest = [c for c in UPSERT_OUTPUT if c not in order]
-        cand = rows.select(*UPSERT_OUTPUT)
-        current = self.state.read("current", touched["current"])
-        old_seen = self.state.read("seen", touched["seen"])
-        if current is not None:
-            cand = cand.unionByName(current)
-        if old_seen is not None:
-            seen = seen.unionByName(old_seen)
-        best = cand.groupBy("id").agg(F.max(F.struct(*order, *[c for c in rest if c != "id"])).alias("r"))
-        best = best.select("id", *[F.col(f"r.{c}").alias(c) for c in UPSERT_OUTPUT if c != "id"])
-        self.state.commit(
-            {
-                "current": (best, keys["current"], touched["current"]),
-                "seen": (seen.distinct(), keys["seen"], touched["seen"], ["id", "fp"]),
-            },
-            batches=[name] if name else [],
-        )
+        rest = [c for c in UPSERT_OUTPUT if c not in order and c != "id"]
+        best = records.groupBy("id").agg(F.max(F.struct(*order, *rest)).alias("r"))
+        return best.select("id", *[F.col(f"r.{c}").alias(c) for c in UPSERT_OUTPUT if c != "id"])
+
+    def merge(self, batch: DataFrame) -> None:
+        rows = batch.where(F.col("id").isNotNull())
+        seen = rows.select("id", _fingerprint(batch).alias("fp"), self.current.part().alias(PART))
+        if parts := named_partitions(seen, PART):
+            append_new(seen, self.seen_path, self.SEEN_SCHEMA, PART, ["id", "fp"], parts)
+            self.current.merge(self._latest(rows.select(*UPSERT_OUTPUT)), self._latest)
 
     def table(self) -> DataFrame:
-        current, seen = self.state.read("current"), self.state.read("seen")
-        if current is None:
-            raise ValueError("no loan with an id has been merged yet")
+        seen = read_partitions(self.spark, self.seen_path, self.SEEN_SCHEMA, PART)
         versions = seen.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-        return current.join(versions, "id").select(*UPSERT_OUTPUT, "versions")
+        return self.current.read().join(versions, "id").select(*UPSERT_OUTPUT, "versions")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -58,6 +58,15 @@ def _commits(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{folder}/{stem}.{number}" for stem, _, number in found if stem == name and number.isdigit())
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder written by the library its final place, in one step on file systems that rename folders so."""
+    old, fs = _hadoop_path(spark, source)
+    new, _ = _hadoop_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise RuntimeError(f"{source} can't be moved to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Commit the content of a small text file.
 

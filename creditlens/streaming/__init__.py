@@ -1,9 +1,7 @@
 """Structured Streaming jobs: continuous cleaning, file ingest and feed processing.
 
-Every job reads a folder as a stream and handles each micro-batch in ``foreachBatch``.
-A micro-batch's effect is committed together with its batch id (see
-:class:`creditlens.streaming.state.BatchState`); when a query restarts from its
-checkpoint and Spark replays an uncommitted batch, the replay writes the same result
-again, and an already committed batch id is skipped - so every record counts exactly
-once across stops and restarts.
+Every job reads a folder as a stream. Where a micro-batch changes tables, it does so in ways that
+can be repeated: when a query restarts from its checkpoint and Spark hands out an unfinished
+micro-batch again, rows that are there already are not added twice and results come out the same,
+so every record counts exactly once across stops and restarts.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import reports
 from creditlens.sources import store
-from creditlens.streaming.state import BatchState, run_until_caught_up, table_stream
+from creditlens.streaming.state import BatchRows, run_until_caught_up, schema_ddl, table_stream
 
 
 def stream_book_clean(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -32,34 +32,19 @@ def stream_book_clean(spark: SparkSession, source: str, target: str, checkpoint:
     return store.read_table(spark, target)
 
 
-def _add_totals(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if current is None:
-        return batch
-    keys = ["grade"]
-    sums = [c for c in batch.columns if c not in keys]
-    both = batch.unionByName(current)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
 def stream_grade_benchmark(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Keep the grade benchmark current while loan records arrive.
 
-    Running per-grade totals (rows, charge-offs, sums and counts for the means) are the
-    state; each micro-batch adds its own totals once.  Returns the report from the
+    Per-grade totals (rows, charge-offs, sums and counts for the means) are the state: each
+    micro-batch adds its own, a few rows, once.  Returns the report from the
     totals after everything available has been processed.
     """
-    state = BatchState(spark, state_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
-            return
-        totals = reports.grade_totals(clean_plan.clean_loans(batch))
-        merged = _add_totals(state.part("totals"), totals)
-        state.commit(batch_id, {"totals": merged.coalesce(1)})
-
-    run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
-    totals = state.part("totals")
-    if totals is None:
-        totals = reports.grade_totals(clean_plan.clean_loans(spark.read.parquet(source).limit(0)))
-    return reports.grade_benchmark_from_totals(totals)
+    def totals(records: DataFrame) -> DataFrame:
+        return reports.grade_totals(clean_plan.clean_loans(records))
+
+    state = BatchRows(spark, state_dir, schema_ddl(totals(spark.read.parquet(source))))
+    run_until_caught_up(table_stream(spark, source, files_per_batch), lambda batch, i: state.write(i, totals(batch).coalesce(1)), checkpoint)
+    kept = state.table()
+    sums = [F.sum(c).alias(c) for c in kept.columns if c != "grade"]
+    return reports.grade_benchmark_from_totals(kept.groupBy("grade").agg(*sums))

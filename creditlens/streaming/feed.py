@@ -1,172 +1,100 @@
 """Streaming jobs over the servicing feed.
 
-Redelivered events are exact copies with the same ``event_id``.  The streams drop them
-with Structured Streaming's own stateful deduplication: the set of seen event ids is
-kept in the state store and checkpointed with every micro-batch, so a copy is dropped
-however late it comes, and a replayed batch sees the same state and produces the same
-events.  Callers that accept a bound on how late a copy may arrive can pass a
-watermark delay on ``received_at`` instead (``dropDuplicatesWithinWatermark``), which
-lets the state store forget old ids.  For very large id sets, configure the RocksDB
-state store provider on the cluster.
+Redelivered events are exact copies, so a copy was received, and happened, on the same day as
+the first one. Each job keeps its events in a table partitioned by such a day and compares a
+micro-batch only with the days that its events name: copies are dropped however late they come,
+and no job holds the ids of all events. A micro-batch that is repeated after a stop finds
+its events there and adds nothing; results per day are counted again from the day's events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import exact, parsing, rules
 from creditlens.operators import events as ev
 from creditlens.plans.feed import HOUR_MICROS
-from creditlens.sources.buckets import BucketedTable
-from creditlens.streaming.state import BatchFolders, BatchState, run_until_caught_up, schema_ddl, table_stream
-
+from creditlens.sources.partitions import KeyedTable, append_new, named_partitions, read_partitions, replace_partitions
+from creditlens.streaming.state import run_until_caught_up, schema_ddl, table_stream
 
-def deduplicated_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                        watermark: str | None = None) -> DataFrame:
-    """The feed as a stream of first-seen events (one row per event_id)."""
-    stream = table_stream(spark, source, files_per_batch)
-    if watermark:
-        return stream.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
-    return stream.dropDuplicates(["event_id"])
 
-
-def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None,
-                      watermark: str | None = None) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed into an event table holding each event_id exactly once."""
-    sink = BatchFolders(spark, root, schema_ddl(spark.read.parquet(source)))
-    stream = deduplicated_stream(spark, source, files_per_batch, watermark)
-    run_until_caught_up(stream, lambda batch, batch_id: sink.append(batch_id, batch), checkpoint)
-    return sink.table()
+    columns = spark.read.parquet(source).columns
+    schema = f"{schema_ddl(spark.read.parquet(source))}, received_day date"
 
+    def handle(batch: DataFrame, _: int) -> None:
+        rows = batch.withColumn("received_day", parsing.utc_date("received_at"))
+        if days := named_partitions(rows, "received_day"):
+            append_new(rows, root, schema, "received_day", ["event_id"], days)
 
-def _latest(events: DataFrame) -> DataFrame:
-    return ev.latest_per_loan(events.where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull()))
+    run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
+    return read_partitions(spark, root, schema, "received_day").select(*columns)
 
 
-def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """A live table of each loan's latest status, upserted per micro-batch.
 
     The merge keeps, per loan, the event with the greatest (event_time, event_id), so a
-    late event older than the current one never replaces it, and a redelivered event
-    changes nothing.  The table is hash-bucketed by loan id: a micro-batch reads and
-    rewrites only the buckets of the loans it mentions.
+    late event older than the current one never replaces it, and a redelivered event or
+    repeated micro-batch changes nothing.
     """
-    stream = table_stream(spark, source, files_per_batch)
-    state = BucketedTable(spark, f"{root}/state")
-    keys = ["loan_id"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.batches:
-            return
-        usable = batch.where(F.col("loan_id").isNotNull() & F.col("loan_status").isNotNull())
-        touched = state.touched(usable, {"status": keys})["status"]
-        if not touched:
-            state.commit({}, batches=[batch_id])
-            return
-        latest = _latest(usable)  # copies don't change a maximum
-        current = state.read("status", touched)
-        if current is not None:
-            latest = ev.latest_per_loan(latest.unionByName(current))
-        state.commit({"status": (latest, keys, touched)}, batches=[batch_id])
-
-    run_until_caught_up(stream, handle, checkpoint)
-    table = state.read("status")
-    if table is None:
-        return _latest(spark.read.parquet(source).limit(0))
-    return table
-
-
-def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+    nothing = ev.latest_per_loan(spark.read.parquet(source).limit(0))
+    table = KeyedTable(spark, f"{root}/status", schema_ddl(nothing), "loan_id")
+
+    def handle(batch: DataFrame, _: int) -> None:
+        table.merge(ev.latest_per_loan(ev.usable(batch)), ev.latest_per_loan)  # copies don't change a maximum
+
+    run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
+    return table.read()
+
+
+def _daily(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None, day: str,
+           events: Callable[[DataFrame], DataFrame], event_schema: str, totals: list[Column], total_schema: str) -> DataFrame:
+    """Totals per ``day`` over distinct events, refreshed for the days that each micro-batch names."""
+    event_schema, total_schema = f"event_id long, {event_schema}, {day} date", f"{total_schema}, {day} date"
+
+    def handle(batch: DataFrame, _: int) -> None:
+        rows = events(batch)
+        if days := named_partitions(rows, day):
+            append_new(rows, f"{root}/events", event_schema, day, ["event_id"], days)
+            whole = read_partitions(spark, f"{root}/events", event_schema, day, days)
+            replace_partitions(whole.groupBy(day).agg(*totals), f"{root}/days", day)
+
+    run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
+    return read_partitions(spark, f"{root}/days", total_schema, day)
+
+
+def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming count of charge-off events and loans per UTC event day.
 
-    Late events (up to any delay) still count in their own day.  State: distinct
-    (day, loan) pairs of charge-offs and per-day event counts, both additive once
-    events are deduplicated.  Both are hash-bucketed by day: a micro-batch holds events
-    of a few days (the feed arrives roughly in time order, late events add a tail), so it
-    rewrites only those days' buckets.  Pairs are written range-spread on (day, loan), so
-    a day with very many charge-offs is still written by several tasks.
+    Late events (up to any delay) still count in their own day.
     """
-    stream = deduplicated_stream(spark, source, files_per_batch)
-    state = BucketedTable(spark, f"{root}/state")
-    keys = {"counts": ["event_day"], "pairs": ["event_day"]}
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        if batch_id in state.batches:
-            return
-        co = ev.usable_events(events).where(rules.charge_off_filter("loan_status"))
-        co = co.select(parsing.utc_date("event_time").alias("event_day"), "loan_id")
-        touched = state.touched(co, keys)
-        if not touched["counts"]:
-            state.commit({}, batches=[batch_id])
-            return
-        counts = co.groupBy("event_day").agg(F.count(F.lit(1)).alias("chargeoff_events"))
-        pairs = co.select("event_day", "loan_id").distinct()
-        old_counts, old_pairs = state.read("counts", touched["counts"]), state.read("pairs", touched["pairs"])
-        if old_counts is not None:
-            counts = counts.unionByName(old_counts).groupBy("event_day").agg(
-                F.sum("chargeoff_events").cast("long").alias("chargeoff_events")
-            )
-        if old_pairs is not None:
-            pairs = pairs.unionByName(old_pairs).distinct()
-        state.commit(
-            {
-                "counts": (counts, keys["counts"], touched["counts"]),
-                "pairs": (pairs, keys["pairs"], touched["pairs"], ["event_day", "loan_id"]),
-            },
-            batches=[batch_id],
-        )
-
-    run_until_caught_up(stream, handle, checkpoint)
-    counts, pairs = state.read("counts"), state.read("pairs")
-    if counts is None:
-        return spark.createDataFrame([], "event_day date, chargeoff_events bigint, loans bigint")
-    loans = pairs.groupBy("event_day").agg(F.count(F.lit(1)).alias("loans"))
-    return counts.join(loans, "event_day").select("event_day", "chargeoff_events", "loans").orderBy("event_day")
+    def events(batch: DataFrame) -> DataFrame:
+        found = ev.usable(batch).where(rules.charge_off_filter("loan_status"))
+        return found.select("event_id", "loan_id", parsing.utc_date("event_time").alias("event_day"))
+
+    totals = [F.count("*").alias("chargeoff_events"), F.count_distinct("loan_id").alias("loans")]
+    days = _daily(spark, source, root, checkpoint, files_per_batch, "event_day", events, "loan_id string", totals, "chargeoff_events long, loans long")
+    return days.select("event_day", "chargeoff_events", "loans").orderBy("event_day")
 
 
 def stream_late_arrivals(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None, max_delay_hours: float = 24) -> DataFrame:
     """Streaming monitor of feed lateness per UTC receive day.
 
-    Per day: distinct events received, those over ``max_delay_hours`` late, and the
-    largest delay.  Per-day totals are additive after deduplication, so the job's own
-    state is one row per day.
+    Per day: distinct events received, those over ``max_delay_hours`` late, and the largest delay.
     """
-    stream = deduplicated_stream(spark, source, files_per_batch)
-    state = BatchState(spark, f"{root}/state")
-    limit = int(max_delay_hours * HOUR_MICROS)
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
-            return
+    def events(batch: DataFrame) -> DataFrame:
         delay = ev.micros_between("event_time", "received_at")
-        rows = events.select(parsing.utc_date("received_at").alias("received_day"), delay.alias("d"))
-        days = rows.groupBy("received_day").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.col("d") > limit, 1)).alias("late_events"),
-            F.max("d").alias("max_delay_us"),
-        )
-        old = state.part("days")
-        if old is not None:
-            days = days.unionByName(old).groupBy("received_day").agg(
-                F.sum("events").cast("long").alias("events"),
-                F.sum("late_events").cast("long").alias("late_events"),
-                F.max("max_delay_us").alias("max_delay_us"),
-            )
-        state.commit(batch_id, {"days": days.coalesce(1)})
-
-    run_until_caught_up(stream, handle, checkpoint)
-    days = state.part("days")
-    if days is None:
-        return spark.createDataFrame(
-            [], "received_day date, events bigint, late_events bigint, max_delay_hours decimal(38,2)"
-        )
-    return days.select(
-        "received_day",
-        "events",
-        "late_events",
-        exact.rounded(F.col("max_delay_us"), F.lit(HOUR_MICROS)).alias("max_delay_hours"),
-    ).orderBy("received_day")
+        return batch.select("event_id", delay.alias("delay_us"), parsing.utc_date("received_at").alias("received_day"))
+
+    late = F.count_if(F.col("delay_us") > int(max_delay_hours * HOUR_MICROS))
+    totals = [F.count("*").alias("events"), late.alias("late_events"), F.max("delay_us").alias("max_delay_us")]
+    schema = "events long, late_events long, max_delay_us long"
+    days = _daily(spark, source, root, checkpoint, files_per_batch, "received_day", events, "delay_us long", totals, schema)
+    hours = exact.rounded(F.col("max_delay_us"), F.lit(HOUR_MICROS)).alias("max_delay_hours")
+    return days.select("received_day", "events", "late_events", hours).orderBy("received_day")

@@ -1,13 +1,14 @@
-"""Exactly-once state for ``foreachBatch`` streaming jobs."""
+"""Reading tables as streams, and writing micro-batches so that a repeated one changes nothing."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.sources import store
+from creditlens.sources.partitions import read_partitions, replace_partitions
 
 
 # New files of about this size in all make one micro-batch.
@@ -19,78 +20,17 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
 
 
-class BatchState:
-    """A state folder whose content changes once per committed micro-batch.
+class BatchRows:
+    """A table to which every micro-batch adds its rows once: a repeated batch replaces its own partition."""
 
-    ``_CURRENT`` names the committed micro-batches (with optional per-batch notes) and
-    the version folder holding each named part.  A batch writes new version folders and
-    then replaces ``_CURRENT``; a replayed batch id that is already committed is skipped.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, f"{schema}, batch_id long"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _pointer(self) -> dict:
-        text = store.read_text(self.spark, f"{self.root}/_CURRENT")
-        return json.loads(text) if text else {"batches": [], "parts": {}}
-
-    def committed(self) -> list[dict]:
-        return list(self._pointer()["batches"])
-
-    def has(self, batch_id: int) -> bool:
-        return any(b["id"] == batch_id for b in self.committed())
-
-    def part(self, name: str) -> DataFrame | None:
-        path = self._pointer()["parts"].get(name)
-        return store.read_table(self.spark, path) if path else None
-
-    def part_path(self, name: str) -> str | None:
-        return self._pointer()["parts"].get(name)
-
-    def commit(self, batch_id: int, parts: dict[str, DataFrame], note: dict | None = None) -> None:
-        """Write ``parts`` for ``batch_id`` and make them current with the batch recorded."""
-        pointer = self._pointer()
-        paths = dict(pointer["parts"])
-        for name, df in parts.items():
-            path = f"{self.root}/{name}/b{batch_id:09d}"
-            store.replace_table(df, path)
-            paths[name] = path
-        entry = {"id": batch_id, **(note or {})}
-        pointer = {"batches": pointer["batches"] + [entry], "parts": paths}
-        store.write_text(self.spark, f"{self.root}/_CURRENT", json.dumps(pointer))
-
-
-class BatchFolders:
-    """An append-only table made of one folder per committed micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.log = BatchState(spark, f"{self.root}/_log")
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/b{batch_id:09d}"
-
-    def append(self, batch_id: int, df: DataFrame) -> int:
-        """Write a micro-batch's rows once; returns the rows it holds."""
-        for entry in self.log.committed():
-            if entry["id"] == batch_id:
-                return int(entry["rows"])
-        store.replace_table(df, self.path(batch_id))
-        rows = store.read_table(self.spark, self.path(batch_id)).count()
-        self.log.commit(batch_id, {}, {"rows": rows})
-        return rows
-
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, "batch_id")
 
     def table(self) -> DataFrame:
-        ids = [e["id"] for e in self.log.committed()]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self.path(i) for i in ids])
+        return read_partitions(self.spark, self.path, self.schema, "batch_id").drop("batch_id")
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

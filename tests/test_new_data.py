@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens import jobs
+from creditlens.plans import feed as feed_plan
 from creditlens.plans import reports, runs
 from creditlens.plans.clean import clean_loans
 from creditlens.sources import store
@@ -80,3 +81,22 @@ def test_clean_view_is_published_by_name(spark, data_dir):
     jobs.register_view(spark, folder, "clean_for_test")
     again = jobs.register_view(spark, folder, "clean_for_test")
     assert _rows(again) == _rows(jobs.clean_loans(spark, folder)) == _rows(spark.table("clean_for_test"))
+
+
+def test_a_loan_keeps_the_grade_of_its_first_record(spark):
+    # Made-up loans: the first record of loan 1 has no issue month, loan 2 has none at all.
+    book = [("1", "B", "n/a", 1), ("1", "A", "Jan-2015", 2), ("1", "C", "Mar-2015", 3), ("2", "A", None, 1), ("3", "A", "Jan-2015", 1)]
+    feed = [(1, "1", "Charged Off", 100), (2, "2", "Default", 100), (3, "3", "Default", 40)]
+    loans = spark.createDataFrame(book, "id string, grade string, issue_d string, day int").selectExpr("*", "timestamp_seconds(day * 86400) as loaded_at")
+    events = spark.createDataFrame(feed, "event_id long, loan_id string, loan_status string, days int")
+    events = events.selectExpr("*", "timestamp'2015-01-01 00:00:00' + make_interval(0, 0, 0, days) as event_time", "null as total_pymnt", "null as recoveries")
+    found = feed_plan.time_to_chargeoff(loans, events).collect()
+    assert [(x.grade, x.charged_off_loans, float(x.mean_months), x.median_months) for x in found] == [("A", 1, 1.0, 1), ("B", 1, 3.0, 3)]
+
+
+def test_a_rewritten_load_month_is_counted_again(spark, data_dir, scratch_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/loan_book.parquet")
+    trend = runs.IncrementalMonthlyTrend(spark, f"{scratch_dir}/trend")
+    trend.apply(raw)
+    worse = raw.withColumn("loan_status", F.lit("Charged Off"))
+    assert trend.apply(worse) and trend.report().collect() == reports.monthly_trend(clean_loans(worse)).collect()

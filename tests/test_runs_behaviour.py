@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.plans import reports, runs
 from creditlens.plans.clean import clean_loans
 from creditlens.sources import store, tables
+from creditlens.sources.partitions import KeyedTable
 
 
 def _book(spark, data_dir, sf="sf0.01"):
@@ -93,20 +94,36 @@ def test_upsert_independent_of_batch_order_and_idempotent(spark, data_dir, scrat
     assert one.table().count() == raw.where(F.col("id").isNotNull()).select("id").distinct().count()
 
 
-def test_upsert_rewrites_only_the_buckets_a_batch_touches(spark, data_dir, scratch_dir):
+def test_upsert_rewrites_only_the_partitions_a_batch_touches(spark, data_dir, scratch_dir):
     raw = _book(spark, data_dir, "odd")
-    table = runs.LoanBookUpsert(spark, os.path.join(scratch_dir, "ub"), buckets=16)
-    table.merge(raw, name="all")
-    before = {p: table.state.manifest(p) for p in ("current", "seen")}
+    table = runs.LoanBookUpsert(spark, os.path.join(scratch_dir, "ub"), parts=16)
+    table.merge(raw)
+
+    def files():
+        return {x for part in ("current/table", "seen") for x in glob.glob(f"{scratch_dir}/ub/{part}/key_part=*/*.parquet")}
+
+    before = files()
     one_id = raw.where(F.col("id").isNotNull()).select("id").orderBy("id").first()["id"]
     later = F.col("loaded_at") + F.expr("INTERVAL 1 DAY")
     small = raw.where(F.col("id") == one_id).limit(1).withColumn("loaded_at", later)
-    table.merge(small, name="one")
-    for part in ("current", "seen"):
-        after = table.state.manifest(part)
-        assert after.keys() == before[part].keys()
-        changed = [b for b in after if after[b] != before[part][b]]
-        assert len(changed) == 1
+    table.merge(small)
+    changed = {os.path.dirname(x) for x in before ^ files()}
+    assert len(changed) == 2 and len({os.path.basename(x) for x in changed}) == 1
     whole = runs.LoanBookUpsert(spark, os.path.join(scratch_dir, "uw"))
     whole.merge(raw.unionByName(small))
     assert _rows(table.table()) == _rows(whole.table())
+
+
+def test_a_merge_stopped_while_replacing_partitions_is_finished_by_the_next(spark, scratch_dir):
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    def table():
+        return KeyedTable(spark, f"{scratch_dir}/keyed", "id long, v long", "id", parts=4)
+
+    table().merge(spark.range(100).selectExpr("id", "id as v"), latest)
+    lost = glob.glob(f"{scratch_dir}/keyed/table/key_part=*")[0]
+    os.rename(lost, f"{scratch_dir}/lost")  # as if the old partition were gone and the new one not there yet
+    assert table().read().count() < 100
+    table().merge(spark.range(1).selectExpr("id", "500L as v"), latest)
+    assert sorted(map(tuple, table().read().collect())) == [(0, 500), *((i, i) for i in range(1, 100))]

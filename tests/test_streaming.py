@@ -59,8 +59,9 @@ def test_feed_dedup_stream_exactly_once(spark, data_dir, scratch_dir, feed_files
     batch = feed_plan.feed_dedup(tables.status_feed(spark, f"{data_dir}/odd"))
     assert out.count() == batch.count() == out.select("event_id").distinct().count()
     assert _rows(out) == _rows(batch)
-    again = sfeed.stream_feed_dedup(spark, landing, root, ckpt)
-    assert again.count() == batch.count()
+    # A stream that starts over hands out every event again.
+    again = sfeed.stream_feed_dedup(spark, landing, root, f"{ckpt}-new", files_per_batch=2)
+    assert _rows(again) == _rows(batch)
 
 
 def test_status_upsert_and_daily_streams(spark, data_dir, scratch_dir, feed_files):
@@ -79,6 +80,8 @@ def test_status_upsert_and_daily_streams(spark, data_dir, scratch_dir, feed_file
                                           os.path.join(scratch_dir, "c3"))
     co = feed_plan.ev.charge_off_events(feed)
     assert sum(r.chargeoff_events for r in daily.collect()) == co.count()
+    again = sfeed.stream_daily_chargeoffs(spark, landing, os.path.join(scratch_dir, "co"), os.path.join(scratch_dir, "c4"))
+    assert again.collect() == daily.collect()
 
 
 def test_book_streams(spark, data_dir, scratch_dir):
@@ -109,7 +112,8 @@ def test_landed_lines_are_ingested_once_and_whole(spark, deliveries, scratch_dir
             sfiles.land_lines(deliveries[n - 1], f"{scratch_dir}/landing")
             for _ in range(2):
                 out = sfiles.stream_line_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
-            assert len([x for x in os.listdir(f"{scratch_dir}/landing") if x.endswith(".parquet")]) > 2 * n
+            landed = [os.listdir(f"{scratch_dir}/landing/{x}") for x in os.listdir(f"{scratch_dir}/landing") if x.startswith("landed-")]
+            assert len(landed) == n and all(len([x for x in files if x.endswith(".parquet")]) > 2 for files in landed)
             assert _rows(out) == sorted(row for x in deliveries[:n] for row in _rows(csv_ingest(x)))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
