@@ -16,8 +16,8 @@ from creditlens.llm.workspace import written
 
 # Letters, digits and all bytes beyond ASCII make words; A-Z count as a-z.
 LETTERS = bytes(x + 32 if 65 <= x <= 90 else x if 48 <= x <= 57 or 97 <= x <= 122 or x > 127 else 32 for x in range(256))
-# Benchmark text searched for in one pass over the documents, which bounds the broadcast.
-BLOCK_BYTES = 32 << 20
+# Benchmark text searched for in one pass over the documents, which bounds the broadcast: some 15 bytes for each of these.
+BLOCK_BYTES = 8 << 20
 # Window ends that one lane looks at, and the words hashed to choose test strings.
 LANE, SUFFIX = 512, 4
 MIX = 0x9E3779B97F4A7C15
@@ -42,7 +42,7 @@ class Windows:
 
     def __init__(self, strings: np.ndarray, items: np.ndarray):
         """``strings``: one row of word numbers each; ``items``: the item each came from."""
-        self.strings, which = np.unique(strings, axis=0, return_inverse=True)
+        self.strings, which = np.unique(strings.astype(np.int32), axis=0, return_inverse=True)
         self.length = strings.shape[1]
         which = which.reshape(-1)
         order = np.lexsort((items, which))
@@ -50,7 +50,7 @@ class Windows:
         self.item_ends = np.cumsum(np.bincount(which, minlength=len(self.strings)))
         self.block = min(2, self.length)
         # Where no test string holds a block, the window can move past it.
-        self.size = 1 << max(16, int(8 * self.strings.size).bit_length())
+        self.size = 1 << max(16, (8 * len(self.strings)).bit_length())  # neighbouring windows share their blocks
         self.shift = np.full(self.size, self.length - self.block + 1, np.uint8)
         for end in range(self.block - 1, self.length):
             np.minimum.at(self.shift, self._block(self.strings[:, : end + 1].T), np.uint8(self.length - 1 - end))
@@ -220,5 +220,6 @@ def contaminated(overlap: str = "overlap") -> Column:
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` without its contaminated documents."""
-    return find_benchmark_text(docs, items, window).where(~contaminated()).select(docs.columns)
+    """``docs`` without its contaminated documents; all columns stay as they are."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return find_benchmark_text(rows, items, window).where(~contaminated()).select("doc.*")

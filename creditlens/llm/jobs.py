@@ -71,8 +71,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents in shards along a Hilbert curve through language, source and length and reads them back: shard and slot of each."""
     target = new_folder(spark, "metadata-shards")
-    curve_shards.write_shards(curve_shards.shard_by_curve(read_table(spark, folder, "documents"), ["lang", "source", "n_chars"], 24), target)
-    return spark.read.parquet(target).select(
+    sharded = curve_shards.shard_by_curve(read_table(spark, folder, "documents"), ["lang", "source", "n_chars"], 24)
+    curve_shards.write_shards(sharded, target)
+    return spark.read.schema(sharded.schema).parquet(target).select(  # an empty table has no file to take the columns from
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"),

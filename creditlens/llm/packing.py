@@ -106,46 +106,68 @@ class Stock:
         return None
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Best-fit decreasing: every length, longest first, goes to the fullest open sequence with room for it.
+
+    Sequences with equal content are handled at once. A sequence that takes a length is then the fullest one with
+    room for it, so it takes as many pieces of this length as it can hold before the next one does.
+    """
+    room: dict[int, list[tuple[Counter, int]]] = {}  # open sequences and their number by the room left
+    rooms = 0  # bit set of the rooms that are there
+    for length in sorted((x for x, n in counts.items() if n > 0), reverse=True):
+        left = counts[length]
+        while left:
+            fitting = rooms >> length
+            gap = length + (fitting & -fitting).bit_length() - 1 if fitting else capacity
+            held, number = room[gap].pop() if fitting else (Counter(), left)
+            if fitting and not room[gap]:
+                rooms ^= 1 << gap
+            each = min(gap // length, left)
+            times = min(number, left // each)
+            left -= each * times
+            for content, n, free in ((held + Counter({length: each}), times, gap - each * length), (held, number - times if fitting else 0, gap)):
+                if n:
+                    room.setdefault(free, []).append((content, n))
+                    rooms |= 1 << free
+    return [x for kinds in room.values() for x in kinds]
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Which lengths share a sequence, and how many such sequences there are.
 
     ``counts`` has the number of pieces by length. From the longest down, pieces take
-    complements that fill their sequence exactly, as often as the stock allows; what finds
-    none is then filled by the largest pieces that fit. Work and result depend on the
-    number of different lengths, not on the number of pieces.
+    complements that fill their sequence exactly, as often as the stock allows; the rest is packed by best fit.
+    Exact combinations can use up short pieces that many others need, so plans that stop looking for them
+    at shorter or longer pieces are made too, the last one by best fit alone, and the one with the fewest
+    sequences is taken. Work and result depend on the number of different lengths, not on the number of pieces.
     """
-    plan, stock = [], Stock(counts, capacity)
-    full = stock.left[capacity]
-    if full:
-        plan.append((Counter({capacity: 1}), full))
-        stock.take((capacity,), full)
-    for length in sorted(counts, reverse=True):
-        while stock.left[length] and length < capacity and (rest := stock.complement(length)):
-            times = stock.times((length, *rest))
-            plan.append((Counter((length, *rest)), times))
-            stock.take((length, *rest), times)
-    while longest := stock.largest(capacity):
-        held, gap = Counter(), capacity
-        at = longest
-        while at:
-            held[at] = min(stock.left[at], gap // at)
-            gap -= at * held[at]
-            at = stock.largest(min(gap, at - 1))
-        times = min(stock.left[x] // n for x, n in held.items())
-        plan.append((held, times))
-        for x, n in held.items():
-            stock.take((x,), n * times)
-    return plan
+    least_possible = -(-sum(x * n for x, n in counts.items()) // capacity)
+    best = None
+    for shortest in (1, capacity // 4, capacity // 3, capacity // 2, capacity):
+        plan, stock = [], Stock(counts, capacity)
+        for length in sorted((x for x in counts if shortest <= x < capacity), reverse=True):
+            while stock.left[length] and (rest := stock.complement(length)):
+                times = stock.times((length, *rest))
+                plan.append((Counter((length, *rest)), times))
+                stock.take((length, *rest), times)
+        plan += best_fit(stock.left, capacity)
+        total = sum(n for _, n in plan)
+        if best is None or total < best[0]:
+            best = total, plan
+        if best[0] == least_possible:
+            break
+    return best[1]
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece (column ``length``, 1 to ``capacity``) a sequence_id and its offset there.
 
-    All other columns stay. Sequences are numbered from 0 and hold their pieces without
-    gaps. Only the number of pieces by length reaches the driver, at most ``capacity`` numbers;
+    All other columns stay, but for ones named like the two new ones. Sequences are numbered from 0 and hold their
+    pieces without gaps. Only the number of pieces by length reaches the driver, at most ``capacity`` numbers;
     pieces are then matched to the plan by their place in the order of lengths.
     """
-    pieces = written(pieces, "pieces")  # read three times below
+    kept = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
+    pieces = written(pieces.select(F.struct(*kept).alias("piece"), "length"), "pieces")  # read three times below
     placed = with_position(pieces, "length", name="position")
     counts = dict(sorted((x.length, x.n) for x in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()))
     next_place = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
@@ -168,7 +190,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sequence[row] + nth // n[row]), pa.array(offset[row] + nth % n[row] * length[row])], ["sequence_id", "offset"])
 
     place = settle.asNondeterministic()("position")
-    return placed.withColumn("place", place).select(*pieces.columns, "place.*")
+    return placed.withColumn("place", place).select("piece.*", "place.*")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, end: int = 1, capacity: int = 4096) -> DataFrame:

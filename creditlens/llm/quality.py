@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from creditlens.llm.encoding import runs
 
 BUCKETS = 1 << 18
-# Words and runs of signs; a word counts by its first letters, so that a model knows it in every form.
+# Words and runs of signs; a word counts as a whole and by its first letters, so that a model knows its other forms too.
 FEATURE, STEM = re.compile(r"[^\W\d_]+|[^\w\s]+"), 4
 # Rated documents that must share a feature before it gets a weight.
 LEAST_DOCUMENTS = 5
@@ -29,11 +29,12 @@ LEAST_DOCUMENTS = 5
 def features(text: str) -> np.ndarray:
     """Hash buckets of the distinct features of a whole text.
 
-    Features are word stems in lower case, signs, and the text's shares (in tenths) of signs,
+    Features are words and their stems in lower case, signs, and the text's shares (in tenths) of signs,
     of words in capitals and of words that repeat the one before.
     """
     found = FEATURE.findall(text)
-    names = {x.lower() for x in {x[:STEM] for x in found}}
+    words = {x.lower() for x in set(found)}
+    names = {x[:STEM] for x in words} | {f"={x}" for x in words if len(x) > STEM}
     shares = {
         "signs": len(found) - sum(map(str.isalpha, found)),
         "capitals": sum(map(str.isupper, found)),
@@ -98,7 +99,8 @@ def train(docs: DataFrame, ratings: DataFrame, sample_rows: int = 10_000) -> Ord
     """Fit on at most ``sample_rows`` rated documents, drawn by the hash of doc_id.
 
     docs: doc_id, text. ratings: doc_id, grade (0 = worst, without gaps). Rows with a null
-    id or grade take no part; a null text is empty. Needs at least two different grades.
+    id or grade take no part; a null text is empty. Needs rated documents of at least two different grades, unless
+    there are no documents at all: then there is nothing to rate, and the model knows no features.
     """
     rated = ratings.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
@@ -112,6 +114,8 @@ def train(docs: DataFrame, ratings: DataFrame, sample_rows: int = 10_000) -> Ord
     rows = sample.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     grades = rows["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
+        if docs.isEmpty():
+            return OrdinalModel(np.zeros(BUCKETS), np.zeros(1))
         raise ValueError("the rated documents need at least two different grades")
     return fit_ordinal([np.asarray(x.values, np.int64) for x in rows["found"]], grades)
 
@@ -135,6 +139,6 @@ def rate(model: OrdinalModel, text: str | Column = "text") -> Column:
     return rated.asNondeterministic()(text)  # evaluated once, even where a filter uses it
 
 
-def accepted(rated: str = "rated", least: float = 0.8) -> Column:
+def accepted(rated: str | Column = "rated", least: float = 0.8) -> Column:
     """True where a document belongs to the highest grade with a probability of ``least`` or more."""
-    return F.col(f"{rated}.tail_probability") >= least
+    return (F.col(rated) if isinstance(rated, str) else rated)["tail_probability"] >= least

@@ -18,12 +18,13 @@ from creditlens.llm.encoding import runs
 from creditlens.llm.workspace import with_position, written
 
 QUOTE = re.compile(r"\s{0,3}((?:>[ \t]?)+)")
+LINE_END = re.compile(r"\r\n|\r|\n")  # form feeds and the like stay inside a line, as in mail programs
 
 
 def levels(text: str) -> list[tuple[int, str]]:
     """(quote level, passage) for each run of lines of one level, top to bottom; an empty line also ends a passage."""
     found, open_ = [], False
-    for line in text.splitlines():
+    for line in LINE_END.split(text):
         mark = QUOTE.match(line)
         level, words = (mark[1].count(">"), line[mark.end() :]) if mark else (0, line)
         if not words.strip():

@@ -9,7 +9,7 @@ order, with the number of ids and documents before each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -58,19 +58,22 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end: i
                 out.write(values.astype("<i8").tobytes())
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "kind": kind, "docs": len(docs), "ids": int(offsets[-1])}])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = ("doc_id", F.xxhash64("text"))  # rows without a doc_id spread over parts as well
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     parts = written(ordered.mapInArrow(write, "part long, name string, kind string, docs long, ids long"), "parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     parts.select("*", *(F.coalesce(F.sum(x).over(before), F.lit(0)).alias(f"{x}_before") for x in ("docs", "ids"))).write.parquet(f"{folder}/parts")
 
 
-def _values(path: str, kind: str) -> np.ndarray:
-    """A flat file as an array: mapped into memory if local, else read."""
+def _values(path: str, kind: str) -> Callable[[int, int], np.ndarray]:
+    """Reads a flat file from one place up to another: mapped into memory if local, else only these bytes are fetched."""
     system, inner = shared_file(path)
+    width = np.dtype(kind).itemsize
     if isinstance(system, LocalFileSystem):
-        return np.memmap(inner, kind, "r") if system.get_file_info(inner).size else np.zeros(0, kind)
-    with system.open_input_file(inner) as file:
-        return np.frombuffer(file.read(), kind)
+        mapped = np.memmap(inner, kind, "r") if system.get_file_info(inner).size else np.zeros(0, kind)
+        return lambda start, stop: mapped[start:stop]
+    file = system.open_input_file(inner)
+    return lambda start, stop: np.frombuffer(file.read_at((stop - start) * width, start * width), kind)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +81,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (x for batch in batches for x in batch.to_pylist()):
-            ids, offsets, docs = (_values(f"{folder}/{part['name']}.{x}", kind) for x, kind in (("ids", part["kind"]), ("offsets", "<i8"), ("docs", "<i8")))
+            ids, *files = (_values(f"{folder}/{part['name']}.{x}", kind) for x, kind in (("ids", part["kind"]), ("offsets", "<i8"), ("docs", "<i8")))
+            offsets, docs = (x(0, part["docs"] + extra) for x, extra in zip(files, (1, 0)))
             first = 0
             while first < len(docs):
                 last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_BYTES // 4, "right")) - 1)
                 bounds = offsets[first : last + 1]
                 data = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), last - first, [None, pa.py_buffer(4 * (bounds - bounds[0])), pa.py_buffer(ids[bounds[0] : bounds[-1]].astype("<u4"))]
+                    pa.large_binary(), last - first, [None, pa.py_buffer(4 * (bounds - bounds[0])), pa.py_buffer(ids(bounds[0], bounds[-1]).astype("<u4"))]
                 )
                 own = docs[first:last]
                 columns = [pa.array(own, mask=own == NO_ID), pa.array(part["ids_before"] + bounds[:-1]), pa.array(np.diff(bounds)), data.cast(pa.binary())]
