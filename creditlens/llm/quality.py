@@ -58,7 +58,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(scores[:, None] - self.thresholds[None, :], -50, 50)))
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.05, decay: float = 3e-4) -> OrdinalModel:
     """Maximum likelihood with L2 decay by Adam steps over all given rows.
 
     Thresholds are a first value and positive gaps, so they stay in order. Features of
