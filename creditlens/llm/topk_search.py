@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.workspace import new_folder
+from creditlens.llm.workspace import new_folder, written
 
 # Queries held by every task at once (the broadcast block), bins per refinement, and
 # scores worked out at a time.
@@ -55,13 +55,11 @@ def _scores(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
             yield found, scores, ids[:, None] != found[None, :]
 
 
-def _select_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    """The k best candidates of each query of one block."""
+def _select_block(candidates: DataFrame, largest: int, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The k best candidates of each query of one block; no component of a candidate is beyond ``largest``."""
     spark = candidates.sparkSession
     block = spark.sparkContext.broadcast((ids, queries))
-    reach = int(
-        candidates.select(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: F.greatest(a, F.abs(v))))).first()[0] or 0
-    ) * int(np.abs(queries).sum(axis=1).max(initial=0))
+    reach = largest * int(np.abs(queries).sum(axis=1).max(initial=0))
     # The kth best score of each query lies in [low, low + width); above: scores beyond that.
     low, above, width = np.full(len(ids), -reach, np.int64), np.zeros(len(ids), np.int64), 2 * reach + 1
     while width > 1:
@@ -132,16 +130,19 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Returns query_id, rank (from 1), vec_id and score; fewer than k rows where there are
     fewer candidates, none for an empty table. Rows with a null id take no part. A vector
-    shorter than the others counts as ending in zeros; ids should be distinct.
+    shorter than the others counts as ending in zeros. Of queries that repeat an id, the smallest vector is taken;
+    candidates that repeat one count each.
     """
     spark = queries.sparkSession
     queries, candidates = (x.select("id", "vector").where("id is not null and vector is not null") for x in (queries, candidates))
     folder = new_folder(spark, "top-k")
-    rows = queries.toLocalIterator()
+    candidates = written(candidates, "candidates")  # every block of queries reads them several times
+    largest = int(candidates.select(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: F.greatest(a, F.abs(v))))).first()[0] or 0)
+    rows = queries.groupBy("id").agg(F.min("vector").alias("vector")).toLocalIterator()
     while block := list(islice(rows, QUERY_BLOCK)):
         width = max(1, *(len(x.vector) for x in block))
         matrix = np.array([x.vector + [0] * (width - len(x.vector)) for x in block], np.int64)
-        _select_block(candidates, np.array([x.id for x in block], np.int64), matrix, k).write.mode("append").parquet(folder)
+        _select_block(candidates, largest, np.array([x.id for x in block], np.int64), matrix, k).write.mode("append").parquet(folder)
     schema = "query_id long, rank int, vec_id long, score long"
     spark.createDataFrame([], schema).write.mode("append").parquet(folder)  # a table even without queries
     return spark.read.schema(schema).parquet(folder)

@@ -23,6 +23,8 @@ def test_top_k_equals_scoring_everything(spark):
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(tuple(x) for x in found) == expected
     assert topk_search.top_k(rows.limit(0), rows, 5).count() == 0
+    again = topk_search.top_k(rows.where("id = 50").unionAll(rows.where("id = 50")), rows, 5).collect()
+    assert sorted(tuple(x) for x in again) == [x for x in expected if x[0] == 50]
 
 
 def test_archives_round_trip_with_revisits(spark, scratch_dir):
