@@ -110,7 +110,7 @@ def report_csv_export(raw: DataFrame, root: str) -> DataFrame:
     field.  Rerunning replaces the files.  Returns rows written per report.
     """
     spark = raw.sparkSession
-    loans = clean_plan.clean_loans(raw)
+    loans = store.checkpointed(clean_plan.clean_loans(raw))  # cleaned once for all six
     counts = []
     for name, report in REPORTS:
         path = f"{root}/{name}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlens.plans.ingest import FileLoad, csv_ingest
 from creditlens.sources import csv_delivery, tables
+from creditlens.sources.partitions import replace_partitions
 
 
 def _num(text, places):
@@ -121,13 +122,14 @@ def test_file_by_file_load_resumes_without_repeats(spark, data_dir, scratch_dir)
     b = _lines(spark, "b.csv", MADE_UP[:4])
     both = a.unionByName(b)
     load = FileLoad(spark, os.path.join(scratch_dir, "table"))
-    assert load.load(both, max_files=1) == ["a.csv"]
-    # A run that stopped after writing the next batch folder but before committing it.
-    csv_ingest(b).write.parquet(load.log.path(2) + "/data")
-    assert load.load_log().collect() == [("a.csv", 3)]
-    assert load.load(both) == ["b.csv"]
-    assert load.load(both) == []
-    assert [tuple(r) for r in load.load_log().collect()] == [("a.csv", 3), ("b.csv", 2)]
+    assert load.load(both, max_files=1) == 1
+    # A run that stopped after writing the next files' rows but before logging them.
+    replace_partitions(csv_ingest(b).withColumn("load", F.lit(2)), f"{load.root}/table", "load")
+    assert load.load_log().collect() == [("a.csv", 3)] and load.table().count() == 3
+    empty = _lines(spark, "c.csv", MADE_UP[:1])
+    assert load.load(both.unionByName(empty)) == 2
+    assert load.load(both) == 0
+    assert [tuple(r) for r in load.load_log().collect()] == [("a.csv", 3), ("b.csv", 2), ("c.csv", 0)]
     full = sorted(map(tuple, csv_ingest(both).collect()), key=_key)
     assert sorted(map(tuple, load.table().collect()), key=_key) == full
     assert load.table().where(F.col("file_name") == "a.csv").count() == 3
