@@ -1,10 +1,11 @@
 """Streaming jobs over the servicing feed.
 
 Redelivered events are exact copies, so a copy was received, and happened, on the same day as
-the first one. Each job keeps its events in a table partitioned by such a day and compares a
-micro-batch only with the days that its events name: copies are dropped however late they come,
+the first one. Each job keeps its events in a table partitioned by the period of such a day and compares a
+micro-batch only with the periods that its events name: copies are dropped however late they come,
 and no job holds the ids of all events. A micro-batch that is repeated after a stop finds
-its events there and adds nothing; results per day are counted again from the day's events.
+its events there and adds nothing; results per day are counted again from the period's events.
+Periods are months (``PERIOD``); a feed with very many events a day is better off with days.
 """
 
 from __future__ import annotations
@@ -21,18 +22,25 @@ from creditlens.sources.partitions import KeyedTable, append_new, named_partitio
 from creditlens.streaming.state import run_until_caught_up, schema_ddl, table_stream
 
 
+PERIOD = "month"  # or week, day: fixed once a table is there
+
+
+def _period(day: Column) -> Column:
+    return F.date_trunc(PERIOD, day).cast("date").alias("period")
+
+
 def stream_feed_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed into an event table holding each event_id exactly once."""
     columns = spark.read.parquet(source).columns
-    schema = f"{schema_ddl(spark.read.parquet(source))}, received_day date"
+    schema = f"{schema_ddl(spark.read.parquet(source))}, period date"
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows = batch.withColumn("received_day", parsing.utc_date("received_at"))
-        if days := named_partitions(rows, "received_day"):
-            append_new(rows, root, schema, "received_day", ["event_id"], days)
+        rows = batch.select("*", _period(parsing.utc_date("received_at")))
+        if periods := named_partitions(rows, "period"):
+            append_new(rows, root, schema, "period", ["event_id"], periods)
 
     run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
-    return read_partitions(spark, root, schema, "received_day").select(*columns)
+    return read_partitions(spark, root, schema, "period").select(*columns)
 
 
 def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,18 +62,18 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
 
 def _daily(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None, day: str,
            events: Callable[[DataFrame], DataFrame], event_schema: str, totals: list[Column], total_schema: str) -> DataFrame:
-    """Totals per ``day`` over distinct events, refreshed for the days that each micro-batch names."""
-    event_schema, total_schema = f"event_id long, {event_schema}, {day} date", f"{total_schema}, {day} date"
+    """Totals per ``day`` over distinct events, refreshed for the periods that each micro-batch names."""
+    event_schema, total_schema = (f"{x}, {day} date, period date" for x in (f"event_id long, {event_schema}", total_schema))
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows = events(batch)
-        if days := named_partitions(rows, day):
-            append_new(rows, f"{root}/events", event_schema, day, ["event_id"], days)
-            whole = read_partitions(spark, f"{root}/events", event_schema, day, days)
-            replace_partitions(whole.groupBy(day).agg(*totals), f"{root}/days", day)
+        rows = events(batch).select("*", _period(F.col(day)))
+        if periods := named_partitions(rows, "period"):
+            append_new(rows, f"{root}/events", event_schema, "period", ["event_id"], periods)
+            whole = read_partitions(spark, f"{root}/events", event_schema, "period", periods)
+            replace_partitions(whole.groupBy("period", day).agg(*totals), f"{root}/days", "period")
 
     run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
-    return read_partitions(spark, f"{root}/days", total_schema, day)
+    return read_partitions(spark, f"{root}/days", total_schema, "period")
 
 
 def stream_daily_chargeoffs(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
