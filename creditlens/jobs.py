@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens.plans import clean as _clean
 from creditlens.plans import approx as _approx
 from creditlens.plans import cashflow as _cashflow
+from creditlens.plans import closing as _closing
 from creditlens.plans import feed as _feed
 from creditlens.plans import ingest as _ingest
 from creditlens.plans import intake as _intake
+from creditlens.plans import losses as _losses
 from creditlens.plans import models as _models
 from creditlens.plans import quality as _quality
 from creditlens.plans import reports as _reports
 from creditlens.plans import runs as _runs
 from creditlens.plans import segments as _seg
+from creditlens.plans import servicing as _servicing
 from creditlens.plans import validation as _validation
 from creditlens.sources import store as _store
 from creditlens.streaming import book as _sbook
@@ -490,6 +493,37 @@ def cashflow_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return _cashflow.cashflow_forecast(_tables.loan_book(spark, base_dir))
 
 
+def expected_credit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected loss on open loans per grade."""
+    return _losses.expected_credit_loss(_loans(spark, base_dir))
+
+
+def portfolio_loss_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Losses on all open loans that are exceeded only with small probabilities."""
+    return _losses.portfolio_loss_distribution(_loans(spark, base_dir))
+
+
+def realised_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly return of finished loans per grade, after defaults."""
+    return _losses.realised_return(_tables.loan_book(spark, base_dir))
+
+
+def collections_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans that are late now, since when, and how much is outstanding."""
+    return _servicing.collections_worklist(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def vintage_loss_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-off rate of each issue month, projected to 36 months on book."""
+    return _servicing.vintage_loss_projection(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir))
+
+
+def month_end_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the close of every ended month once and all restated figures; returns both."""
+    root = _store.job_dir(spark, "month_end_close", base_dir)
+    return _closing.month_end_close(_tables.loan_book(spark, base_dir), _feed_table(spark, base_dir), root)
+
+
 def borrower_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-means risk segments on credit score, DTI and interest rate."""
     return _models.borrower_segments(_loans(spark, base_dir))
