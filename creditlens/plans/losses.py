@@ -110,7 +110,8 @@ def portfolio_loss_distribution(
             total = np.zeros(len(scenario))
             for i, (own, (n, mean, variance)) in enumerate(zip(alone, others)):
                 if len(own):
-                    total += (random.random((len(scenario), len(own)), dtype=np.float32) < chance[:, i : i + 1]) @ own
+                    defaulted = random.random((len(scenario), len(own)), dtype=np.float32) < chance[:, i : i + 1]
+                    total += defaulted.astype(float) @ own
                 if n:
                     defaults = random.binomial(n, chance[:, i])
                     spread = np.sqrt(variance * defaults * ((n - defaults) / max(n - 1, 1)))
@@ -119,9 +120,10 @@ def portfolio_loss_distribution(
 
     blocks = -(-scenarios // BLOCK)
     drawn = spark.range(0, blocks, 1, min(blocks, 64)).mapInPandas(draw, "loss double")
-    quantiles = [F.struct(F.lit(q).alias("level"), F.expr(f"percentile_disc({q}D) WITHIN GROUP (ORDER BY loss)").alias("loss")) for q in levels]
+    ordered = drawn.agg(F.sort_array(F.collect_list("loss")).alias("losses"))  # one number per scenario
+    at = [F.struct(F.lit(q).alias("level"), F.element_at("losses", F.lit(math.ceil(q * scenarios))).alias("loss")) for q in levels]
     expected = sum(rate * sums[g].s for g, rate in zip(grades, rates) if g in sums)
-    return drawn.agg(F.array(*quantiles).alias("q")).select(F.inline("q")).withColumn("expected_loss", F.lit(float(expected)))
+    return ordered.select(F.inline(F.array(*at))).withColumn("expected_loss", F.lit(float(expected)))
 
 
 def _monthly_rate(months: np.ndarray, paid: np.ndarray, recovered: np.ndarray, lent: float) -> float | None:
@@ -178,7 +180,7 @@ def realised_return(book: DataFrame, grades=rules.GRADES) -> DataFrame:
             found.append(_monthly_rate(*sides, amount))
         return 1200 * pd.Series(found, dtype="float64")
 
-    return grade.select("grade", "loans", "paid_out", "received", yearly("lent", "back").alias("annual_return_pct")).orderBy("grade")
+    return grade.orderBy("grade").select("grade", "loans", "paid_out", "received", yearly("lent", "back").alias("annual_return_pct"))
 
 
 # Reference SQL (DuckDB)
