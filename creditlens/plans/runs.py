@@ -215,10 +215,32 @@ UPSERT_OUTPUT = (
 )
 
 
+def load_batches(raw: DataFrame) -> list[list[str]]:
+    """Load months ('YYYY-MM', UTC) in batches of whole years, smallest years first.
+
+    A merge rewrites what is stored already. Every batch but the last has at least as many records as all before
+    it, so merging them in turn into a new table rewrites at most two rows for each record, however many years there are.
+    """
+    month = parsing.month_key(parsing.utc_month_start("loaded_at"))
+    years: dict[str, list] = {}
+    for r in raw.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n")).orderBy("m").collect():
+        years.setdefault(r.m[:4], []).append(r)
+    batches, batch, stored, size = [], [], 0, 0
+    for months in sorted(years.values(), key=lambda x: sum(r.n for r in x)):
+        batch, size = batch + [r.m for r in months], size + sum(r.n for r in months)
+        if size >= stored:
+            batches.append(batch)
+            batch, stored, size = [], stored + size, 0
+    return [*batches, batch] if batch else batches
+
+
 def _fingerprint(df: DataFrame) -> F.Column:
-    # Times as microseconds: JSON would drop digits and depend on the session's time zone.
+    """128 bits that tell records apart.
+
+    Times count as microseconds: JSON would drop digits and depend on the session's time zone.
+    """
     packed = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes])
-    return F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.substring(F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256), 1, 32))
 
 
 class LoanBookUpsert:
@@ -232,7 +254,7 @@ class LoanBookUpsert:
     versions per id.  A merge reads and writes only the partitions of its batch's ids.
     """
 
-    SEEN_SCHEMA = f"id string, fp string, {PART} int"
+    SEEN_SCHEMA = f"id string, fp binary, {PART} int"
 
     def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
         self.spark, self.seen_path = spark, f"{root}/seen"
@@ -251,7 +273,7 @@ class LoanBookUpsert:
         seen = rows.select("id", _fingerprint(batch).alias("fp"), self.current.part().alias(PART))
         if parts := named_partitions(seen, PART):
             append_new(seen, self.seen_path, self.SEEN_SCHEMA, PART, ["id", "fp"], parts)
-            self.current.merge(self._latest(rows.select(*UPSERT_OUTPUT)), self._latest)
+            self.current.merge(rows.select(*UPSERT_OUTPUT), self._latest)
 
     def table(self) -> DataFrame:
         seen = read_partitions(self.spark, self.seen_path, self.SEEN_SCHEMA, PART)

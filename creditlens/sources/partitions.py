@@ -30,10 +30,13 @@ def read_partitions(spark: SparkSession, path: str, schema: str, partition: str,
     return table if values is None else table.where(F.col(partition).isin(values))
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Make ``rows`` the whole content of the partitions they name; all others stay. Large partitions are written by several tasks."""
-    writer = rows.hint("rebalance", F.col(partition)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, partition: str, grouped: bool = False) -> None:
+    """Make ``rows`` the whole content of the partitions they name; all others stay. Large partitions are written by several tasks.
+
+    ``grouped``: the rows of a partition stand together already, so they are written without another shuffle.
+    """
+    rows = rows if grouped else rows.hint("rebalance", F.col(partition))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str, schema: str, partition: str, key: list[str], values: list) -> None:
@@ -52,7 +55,9 @@ class KeyedTable:
     """One row per key, kept in partitions by the key's hash.
 
     ``parts``, the number of partitions, is fixed when the table is first written; the default is the session's
-    ``spark.sql.shuffle.partitions``. Merges must not run at the same time.
+    ``spark.sql.shuffle.partitions``. Rows are dealt to them as a shuffle by key deals rows to its tasks, so with that
+    default the tasks that combine a merge's rows hold whole partitions and write them without another shuffle.
+    Merges must not run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, parts: int | None = None):
@@ -61,19 +66,34 @@ class KeyedTable:
         self._wanted = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._settled = False
 
-    def part(self) -> F.Column:
-        """Partition of a row."""
+    def _layout(self) -> tuple[str, int]:
+        """Hash function and number of the partitions. A number alone is from tables first written with xxhash64."""
         kept = store.read_text(self.spark, f"{self.root}/parts")
         if kept is None:
-            store.write_text(self.spark, f"{self.root}/parts", str(self._wanted))
-        return F.pmod(F.xxhash64(self.key), F.lit(int(kept or self._wanted))).cast("int")
+            kept = f"hash {self._wanted}"
+            store.write_text(self.spark, f"{self.root}/parts", kept)
+        name, _, parts = kept.rpartition(" ")
+        return name or "xxhash64", int(parts)
+
+    def part(self) -> F.Column:
+        """Partition of a row."""
+        name, parts = self._layout()
+        return F.pmod(F.call_function(name, F.col(self.key)), F.lit(parts)).cast("int")
+
+    def _grouped_by_shuffle(self) -> bool:
+        """Whether a shuffle by key leaves every partition's rows in one task."""
+        tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
+        tasks = self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or tasks
+        return self._layout() == ("hash", int(tasks))
 
     def _replace(self) -> None:
-        replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self.root}/merged"), f"{self.root}/table", PART)
+        merged = self.spark.read.schema(self.schema).parquet(f"{self.root}/merged")
+        replace_partitions(merged, f"{self.root}/table", PART, grouped=True)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Combine ``rows`` with the stored rows of their partitions into one row per key again.
 
+        ``rows`` may repeat keys; ``combine`` groups by the key.
         The merged partitions are written whole beside the table before they replace the old ones. If a run stops
         while they do, the next one replaces them again first, so nothing is lost.
         """
@@ -85,7 +105,8 @@ class KeyedTable:
         if touched:
             held = read_partitions(self.spark, f"{self.root}/table", self.schema, PART, touched)
             merged = combine(rows.unionByName(held.drop(PART))).withColumn(PART, self.part())
-            store.replace_table(merged, f"{self.root}/merged")
+            merged = merged if self._grouped_by_shuffle() else merged.hint("rebalance", F.col(PART))
+            store.replace_table(merged, f"{self.root}/merged", partition_by=PART)
             self._replace()
 
     def read(self) -> DataFrame:

@@ -147,7 +147,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def replace_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
     """Write ``df`` as the complete content of an owned table folder, replacing it."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)

@@ -54,7 +54,7 @@ def stream_status_upsert(spark: SparkSession, source: str, root: str, checkpoint
     table = KeyedTable(spark, f"{root}/status", schema_ddl(nothing), "loan_id")
 
     def handle(batch: DataFrame, _: int) -> None:
-        table.merge(ev.latest_per_loan(ev.usable(batch)), ev.latest_per_loan)  # copies don't change a maximum
+        table.merge(ev.usable(batch).select(*nothing.columns), ev.latest_per_loan)  # copies don't change a maximum
 
     run_until_caught_up(table_stream(spark, source, files_per_batch), handle, checkpoint)
     return table.read()

@@ -5,10 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from creditlens import jobs
 from creditlens.plans import reports, runs
 from creditlens.plans.clean import clean_loans
 from creditlens.sources import store, tables
 from creditlens.sources.partitions import KeyedTable
+from creditlens.sources.tables import RAW_LOAN_TYPES
 
 
 def _book(spark, data_dir, sf="sf0.01"):
@@ -127,3 +129,38 @@ def test_a_merge_stopped_while_replacing_partitions_is_finished_by_the_next(spar
     assert table().read().count() < 100
     table().merge(spark.range(1).selectExpr("id", "500L as v"), latest)
     assert sorted(map(tuple, table().read().collect())) == [(0, 500), *((i, i) for i in range(1, 100))]
+
+
+def test_a_merge_deals_rows_to_their_partitions_once(spark, scratch_dir):
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    table = KeyedTable(spark, f"{scratch_dir}/keyed", "id long, v long", "id")
+    for v in (1, 2):
+        table.merge(spark.range(1000).selectExpr("id", f"{v}L as v"), latest)
+    merged, kept = ([os.path.dirname(os.path.relpath(x, f"{scratch_dir}/keyed/{part}")) for x in glob.glob(f"{scratch_dir}/keyed/{part}/*/*.parquet")]
+                    for part in ("merged", "table"))
+    assert sorted(merged) == sorted(kept) == sorted(f"key_part={n}" for n in range(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    assert sorted(map(tuple, table.read().collect())) == [(i, 2) for i in range(1000)]
+
+
+def test_tables_dealt_by_xxhash64_keep_one_row_per_key(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("id", "1L as v", "cast(pmod(xxhash64(id), 4) as int) as key_part")
+    rows.write.partitionBy("key_part").parquet(f"{scratch_dir}/keyed/table")
+    store.write_text(spark, f"{scratch_dir}/keyed/parts", "4")
+    table = KeyedTable(spark, f"{scratch_dir}/keyed", "id long, v long", "id")
+    table.merge(spark.range(100).selectExpr("id", "2L as v"), lambda rows: rows.groupBy("id").agg(F.max("v").alias("v")))
+    assert sorted(map(tuple, table.read().collect())) == [(i, 2) for i in range(100)]
+
+
+def test_merging_many_load_years_rewrites_at_most_two_rows_for_each_record(spark, scratch_dir, monkeypatch):
+    # Made-up loans: ten in each of 24 load years.
+    loans = spark.range(240).selectExpr(
+        "cast(id as string) as id", "make_timestamp(2000 + cast(id div 10 as int), 1 + cast(id % 10 as int), 1, 0, 0, 0) as loaded_at")
+    missing = [F.lit(None).cast(RAW_LOAN_TYPES[c]).alias(c) for c in RAW_LOAN_TYPES if c != "id"]
+    loans.select("*", *missing).write.parquet(f"{scratch_dir}/loan_book.parquet")
+    sizes = []
+    monkeypatch.setattr(runs.LoanBookUpsert, "merge", lambda self, batch: sizes.append(batch.count()))
+    jobs.loan_book_upsert(spark, scratch_dir)
+    assert len(sizes) > 1 and sum(sizes) == 240
+    assert sum(sum(sizes[:k]) for k in range(len(sizes))) <= 2 * 240
