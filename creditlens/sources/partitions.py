@@ -90,18 +90,19 @@ class KeyedTable:
         merged = self.spark.read.schema(self.schema).parquet(f"{self.root}/merged")
         replace_partitions(merged, f"{self.root}/table", PART, grouped=True)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], touched: list | None = None) -> None:
         """Combine ``rows`` with the stored rows of their partitions into one row per key again.
 
-        ``rows`` may repeat keys; ``combine`` groups by the key.
+        ``rows`` may repeat keys; ``combine`` groups by the key. ``touched``: the partitions of ``rows``, where they
+        are known already; else ``rows`` are computed once more to find them.
         The merged partitions are written whole beside the table before they replace the old ones. If a run stops
         while they do, the next one replaces them again first, so nothing is lost.
         """
         if not self._settled and store.is_complete(self.spark, f"{self.root}/merged"):
             self._replace()
         self._settled = True
-        tagged = rows.withColumn(PART, self.part())
-        touched = named_partitions(tagged, PART)
+        if touched is None:
+            touched = named_partitions(rows.withColumn(PART, self.part()), PART)
         if touched:
             held = read_partitions(self.spark, f"{self.root}/table", self.schema, PART, touched)
             merged = combine(rows.unionByName(held.drop(PART))).withColumn(PART, self.part())

@@ -164,3 +164,30 @@ def test_merging_many_load_years_rewrites_at_most_two_rows_for_each_record(spark
     jobs.loan_book_upsert(spark, scratch_dir)
     assert len(sizes) > 1 and sum(sizes) == 240
     assert sum(sum(sizes[:k]) for k in range(len(sizes))) <= 2 * 240
+
+
+def _loans(spark, path, ids):
+    """Made-up loans, one record per id, loaded in turn in 2016, 2017 and 2018."""
+    loans = spark.createDataFrame(list(enumerate(ids)), "n int, id string")
+    loans = loans.selectExpr("id", "make_timestamp(2016 + n % 3, 1 + n % 12, 1, 0, 0, 0) as loaded_at")
+    missing = [F.lit(None).cast(RAW_LOAN_TYPES[c]).alias(c) for c in RAW_LOAN_TYPES if c != "id"]
+    loans.select("*", *missing).write.parquet(path)
+
+
+def test_the_book_is_read_once_for_the_merges_of_all_its_batches(spark, scratch_dir, monkeypatch):
+    _loans(spark, f"{scratch_dir}/loan_book.parquet", [str(n) for n in range(36)])
+    files = []
+    monkeypatch.setattr(runs.LoanBookUpsert, "merge", lambda self, batch: files.append(batch.select(F.input_file_name()).distinct().collect()))
+    jobs.loan_book_upsert(spark, scratch_dir)
+    assert len(files) > 1 and all(files)
+    assert not any("loan_book.parquet" in x[0] for batch in files for x in batch)
+
+
+def test_upsert_of_repeated_empty_and_missing_ids(spark, scratch_dir):
+    _loans(spark, f"{scratch_dir}/some/loan_book.parquet", ["a", None, "b", "a", "a", "", None, "", "b"])
+    found = jobs.loan_book_upsert(spark, f"{scratch_dir}/some").select("id", F.year("loaded_at"), "versions")
+    assert sorted(map(tuple, found.collect())) == [("", 2018, 2), ("a", 2017, 3), ("b", 2018, 2)]
+    _loans(spark, f"{scratch_dir}/none/loan_book.parquet", [None, None, None])
+    assert jobs.loan_book_upsert(spark, f"{scratch_dir}/none").collect() == []
+    _loans(spark, f"{scratch_dir}/empty/loan_book.parquet", [])
+    assert jobs.loan_book_upsert(spark, f"{scratch_dir}/empty").collect() == []
