duplicate_loan_ids: shuffle a fingerprint of each record, not all its columns

Symptom: Finding repeated ids among 1 million records (53 MB) shuffled 194 MB.
Evidence: Telling exact repeats from conflicting records groups by all 25 columns, so nearly every row crossed the network whole, long texts included.
Fix: Records are grouped by id and a 128-bit SHA-256 fingerprint of all their columns, the one that the current-loan table uses. Copies are still folded before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 354 -> 273 s, shuffle 2.02 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1150 -> 775 s, shuffle 12.24 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 314 -> 248 s, shuffle 2.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions import exact, parsing, rules
+from creditlens.functions.records import fingerprint
 from creditlens.plans import sqltext as sq
 
 
@@ -24,8 +25,11 @@ def book_dedup(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_loan_ids(raw: DataFrame) -> DataFrame:
-    """Loan ids on two or more raw rows, telling exact repeats from conflicting records."""
-    distinct_rows = book_dedup(raw.where(F.col("id").isNotNull()))
+    """Loan ids on two or more raw rows, telling exact repeats from conflicting records.
+
+    Rows are compared by their fingerprints, so that the shuffle moves a few bytes for each and not all columns.
+    """
+    distinct_rows = book_dedup(raw.where(F.col("id").isNotNull()).select("id", fingerprint(raw).alias("record")))
     g = distinct_rows.groupBy("id").agg(
         F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )

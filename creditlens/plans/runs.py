@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import parsing
+from creditlens.functions.records import fingerprint
 from creditlens.operators import segments as seg
 from creditlens.plans import clean as clean_plan
 from creditlens.plans import reports
@@ -234,15 +235,6 @@ def load_batches(raw: DataFrame) -> list[list[str]]:
     return [*batches, batch] if batch else batches
 
 
-def _fingerprint(df: DataFrame) -> F.Column:
-    """128 bits that tell records apart.
-
-    Times count as microseconds: JSON would drop digits and depend on the session's time zone.
-    """
-    packed = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes])
-    return F.unhex(F.substring(F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256), 1, 32))
-
-
 class LoanBookUpsert:
     """A current-loan table keyed by id, merged from batches of raw loan records.
 
@@ -270,7 +262,7 @@ class LoanBookUpsert:
 
     def _keyed(self, raw: DataFrame) -> DataFrame:
         """What a merge needs of raw records: the table's columns, the partition and the fingerprint."""
-        return raw.select(*UPSERT_OUTPUT, self.current.part().alias(PART), _fingerprint(raw).alias("fp")).where(F.col("id").isNotNull())
+        return raw.select(*UPSERT_OUTPUT, self.current.part().alias(PART), fingerprint(raw).alias("fp")).where(F.col("id").isNotNull())
 
     def deal(self, raw: DataFrame, batches: list[list[str]]) -> list[DataFrame]:
         """The records of each batch of load months, ready to merge.
