incremental_file_load: join file names and headers without shuffling the lines

Symptom: Loading 20 delivery files (121,020 lines, 7 MB as Parquet) shuffled 68.4 MB.
Evidence: New file names and file headers came from checkpoints, whose size Spark doesn't know, so it shuffled all lines or records for each join with them, by file name. The typed rows were then shuffled once more before they were written, though all go to one partition.
Fix: File names and headers are written as small tables first. Spark reads their size and joins them without a shuffle while they are small; if they grow too large for that, it shuffles as before. A load's rows are written where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 435 -> 426 s, shuffle 0.68 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 139 -> 76 MB; at 6 GB of input CPU 875 -> 766 s, shuffle 4.14 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 449 -> 396 s, shuffle 0.68 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 139 -> 76 MB.

@@ -50,11 +50,12 @@ class FileLoad:
     def load(self, lines: DataFrame, max_files: int | None = None) -> int:
         """Load every file of ``lines`` not loaded yet (up to ``max_files``); return how many."""
         pending = lines.select("file_name").distinct().join(self._log(), "file_name", "left_anti")
-        pending = store.checkpointed(pending.orderBy("file_name").limit(max_files) if max_files else pending)
+        pending = store.measured(pending.orderBy("file_name").limit(max_files) if max_files else pending)
         found = pending.count()
         if found:
             number = F.lit(self._last() + 1)
-            replace_partitions(csv_ingest(lines.join(pending, "file_name", "left_semi")).withColumn("load", number), f"{self.root}/table", "load")
+            fresh = csv_ingest(lines.join(pending, "file_name", "left_semi")).withColumn("load", number)
+            replace_partitions(fresh, f"{self.root}/table", "load", grouped=True)
             rows = read_partitions(self.spark, f"{self.root}/table", self.schema, "load").where(F.col("load") == number)
             counts = pending.join(rows.groupBy("file_name").agg(F.count("*").alias("records")), "file_name", "left")
             replace_partitions(counts.select("file_name", F.coalesce("records", F.lit(0)).alias("records"), number.alias("load")), f"{self.root}/log", "load")

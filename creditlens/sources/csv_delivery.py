@@ -131,7 +131,7 @@ def read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     check_quotes(lines)
     records = store.checkpointed(assemble_records(lines))
     parsed = records.withColumn("fields", _fields(F.col("text"), _width(records)))
-    headers = parsed.where(F.col("record_no") == 0).select("file_name", F.transform("fields", lambda x: F.trim(x)).alias("names"))
+    headers = store.measured(parsed.where(F.col("record_no") == 0).select("file_name", F.transform("fields", lambda x: F.trim(x)).alias("names")))
     check_headers(headers)
     return headers, parsed.where(F.col("record_no") > 0).select("file_name", "fields").join(headers, "file_name")
 

@@ -33,7 +33,7 @@ def read_partitions(spark: SparkSession, path: str, schema: str, partition: str,
 def replace_partitions(rows: DataFrame, path: str, partition: str, grouped: bool = False) -> None:
     """Make ``rows`` the whole content of the partitions they name; all others stay. Large partitions are written by several tasks.
 
-    ``grouped``: the rows of a partition stand together already, so they are written without another shuffle.
+    ``grouped``: the rows of a partition stand together already, or all are of one, so they are written without another shuffle.
     """
     rows = rows if grouped else rows.hint("rebalance", F.col(partition))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

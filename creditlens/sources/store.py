@@ -166,3 +166,12 @@ def stored(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     spark = df.sparkSession
     replace_table(df, path, partition_by)
     return read_table(spark, path)
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new table below the shared folder and read from there.
+
+    Spark knows the size of a table, but not that of a checkpoint or a filter's result. So it joins a small ``df``
+    without shuffling the other side, and shuffles both once ``df`` has grown too large for that.
+    """
+    return stored(df, f"{shared_dir(df.sparkSession)}/{NAMESPACE}/measured/{uuid4().hex}")

@@ -8,6 +8,7 @@ from decimal import Decimal, InvalidOperation
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.plans import ingest
 from creditlens.plans.ingest import FileLoad, csv_ingest
 from creditlens.sources import csv_delivery, tables
 from creditlens.sources.partitions import replace_partitions
@@ -133,3 +134,23 @@ def test_file_by_file_load_resumes_without_repeats(spark, data_dir, scratch_dir)
     full = sorted(map(tuple, csv_ingest(both).collect()), key=_key)
     assert sorted(map(tuple, load.table().collect()), key=_key) == full
     assert load.table().where(F.col("file_name") == "a.csv").count() == 3
+
+
+def test_new_files_and_headers_are_joined_without_shuffling_the_lines(spark, scratch_dir, monkeypatch):
+    lines = _lines(spark, "a.csv", MADE_UP).unionByName(_lines(spark, "b.csv", MADE_UP[:4]))
+    lines.write.parquet(f"{scratch_dir}/lines")
+    joins = []
+
+    def ingest_noting_joins(new):
+        found = csv_ingest(new)
+        joins.extend(x._jdf.queryExecution().executedPlan().toString() for x in (new, found))
+        return found
+
+    monkeypatch.setattr(ingest, "csv_ingest", ingest_noting_joins)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than the lines or records may take, more than file names and headers do
+    try:
+        assert FileLoad(spark, f"{scratch_dir}/table").load(spark.read.parquet(f"{scratch_dir}/lines")) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [x.count("BroadcastHashJoin") for x in joins] == [1, 1]
+    assert not any("Exchange hashpartitioning" in x for x in joins)
