@@ -249,7 +249,7 @@ class LoanBookUpsert:
     SEEN_SCHEMA = f"id string, fp binary, {PART} int"
 
     def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
-        self.spark, self.seen_path, self.dealt_path = spark, f"{root}/seen", f"{root}/dealt"
+        self.spark, self.seen_path = spark, f"{root}/seen"
         kinds = {**RAW_LOAN_TYPES, "loaded_at": "timestamp"}
         self.current = KeyedTable(spark, f"{root}/current", ", ".join(f"{c} {kinds[c]}" for c in UPSERT_OUTPUT), "id", parts)
 
@@ -260,28 +260,11 @@ class LoanBookUpsert:
         best = records.groupBy("id").agg(F.max(F.struct(*order, *rest)).alias("r"))
         return best.select("id", *[F.col(f"r.{c}").alias(c) for c in UPSERT_OUTPUT if c != "id"])
 
-    def _keyed(self, raw: DataFrame) -> DataFrame:
-        """What a merge needs of raw records: the table's columns, the partition and the fingerprint."""
-        return raw.select(*UPSERT_OUTPUT, self.current.part().alias(PART), fingerprint(raw).alias("fp")).where(F.col("id").isNotNull())
-
-    def deal(self, raw: DataFrame, batches: list[list[str]]) -> list[DataFrame]:
-        """The records of each batch of load months, ready to merge.
-
-        A load month's records may stand anywhere in the book, and a merge reads its batch several times. So one pass
-        over the book writes what merges need of it, each batch to a folder of its own.
-        """
-        if not batches:
-            return []
-        number = F.coalesce(*[F.when(in_months("loaded_at", months), F.lit(n)) for n, months in enumerate(batches)])
-        store.replace_table(self._keyed(raw).withColumn("batch", number), self.dealt_path, partition_by="batch")
-        schema = f"{self.current.schema}, fp binary, batch int"
-        return [read_partitions(self.spark, self.dealt_path, schema, "batch", [n]).drop("batch") for n in range(len(batches))]
-
     def merge(self, batch: DataFrame) -> None:
-        """Merge raw loan records, or a batch from :meth:`deal`."""
-        rows = batch if PART in batch.columns else self._keyed(batch)
-        if parts := named_partitions(rows, PART):
-            append_new(rows.select("id", "fp", PART), self.seen_path, self.SEEN_SCHEMA, PART, ["id", "fp"], parts)
+        rows = batch.where(F.col("id").isNotNull())
+        seen = rows.select("id", fingerprint(batch).alias("fp"), self.current.part().alias(PART))
+        if parts := named_partitions(seen, PART):
+            append_new(seen, self.seen_path, self.SEEN_SCHEMA, PART, ["id", "fp"], parts)
             self.current.merge(rows.select(*UPSERT_OUTPUT), self._latest, parts)
 
     def table(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens import jobs
 from creditlens.plans import reports, runs
 from creditlens.plans.clean import clean_loans
-from creditlens.sources import store, tables
+from creditlens.sources import partitions, store, tables
 from creditlens.sources.partitions import KeyedTable
 from creditlens.sources.tables import RAW_LOAN_TYPES
 
@@ -174,13 +174,14 @@ def _loans(spark, path, ids):
     loans.select("*", *missing).write.parquet(path)
 
 
-def test_the_book_is_read_once_for_the_merges_of_all_its_batches(spark, scratch_dir, monkeypatch):
-    _loans(spark, f"{scratch_dir}/loan_book.parquet", [str(n) for n in range(36)])
-    files = []
-    monkeypatch.setattr(runs.LoanBookUpsert, "merge", lambda self, batch: files.append(batch.select(F.input_file_name()).distinct().collect()))
-    jobs.loan_book_upsert(spark, scratch_dir)
-    assert len(files) > 1 and all(files)
-    assert not any("loan_book.parquet" in x[0] for batch in files for x in batch)
+def test_a_merge_looks_for_its_partitions_once(spark, scratch_dir, monkeypatch):
+    _loans(spark, f"{scratch_dir}/loans", ["a", "b", "c"])
+    looked = []
+    for module in (runs, partitions):
+        monkeypatch.setattr(module, "named_partitions", lambda rows, name, find=partitions.named_partitions: looked.append(name) or find(rows, name))
+    table = runs.LoanBookUpsert(spark, f"{scratch_dir}/upsert")
+    table.merge(spark.read.parquet(f"{scratch_dir}/loans"))
+    assert len(looked) == 1 and table.table().count() == 3
 
 
 def test_upsert_of_repeated_empty_and_missing_ids(spark, scratch_dir):
